@@ -375,17 +375,44 @@ def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
     return _append(spark, tables, "raw", rows)
 
 
-def apply_layer_result(spark, tables: LayerTables, result: loads.LoadResult) -> loads.LoadResult:
-    """Materialise a load result, then append it layer by layer."""
-    raw_rows = reliable_checkpoint(result.raw)
-    staging_rows = reliable_checkpoint(result.staging)
-    final_rows = reliable_checkpoint(result.final)
+def apply_layer_result(
+    spark,
+    tables: LayerTables,
+    staging_result: loads.LoadResult,
+    staging0: DataFrame,
+    final0: DataFrame,
+    first_run,
+    run_count: int,
+) -> loads.LoadResult:
+    """Materialise the raw and staging rows of a load, derive final's rows
+    from the materialised staging rows, then append layer by layer."""
+    raw_rows = reliable_checkpoint(staging_result.raw)
+    staged = reliable_checkpoint(staging_result.staging)
+    final_rows = reliable_checkpoint(
+        loads.ordered_final_loads(staging0, staged, final0, first_run, run_count)
+    )
+    staging_rows = staged.select(*STAGING_SCHEMA.fieldNames())
     tables.append(spark, "raw", raw_rows)
     tables.append(spark, "staging", staging_rows)
     tables.append(spark, "final", final_rows)
     return loads.LoadResult(raw_rows, staging_rows, final_rows)
 
 
+def run_loads(spark, tables: LayerTables, run_rows: DataFrame, first_run, run_count: int) -> loads.LoadResult:
+    """Append ``run_rows`` as ``run_count`` ordered runs (see
+    :func:`termshare.plans.loads.ordered_loads`)."""
+    raw0, staging0, final0 = (tables.read(spark, layer) for layer in LAYERS)
+    if run_count == 0:
+        return loads.ordered_loads(raw0, staging0, final0, run_rows, first_run, 0, tables.terms)
+    staged = loads.ordered_staging_loads(raw0, staging0, run_rows, first_run, tables.terms)
+    return apply_layer_result(spark, tables, staged, staging0, final0, first_run, run_count)
+
+
+def single_load(spark, tables: LayerTables, appended: DataFrame) -> loads.LoadResult:
+    """One run: append rows to raw, load staging, load final."""
+    return run_loads(spark, tables, appended.withColumn(loads.ORDER, F.lit(0)), 0, 1)
+
+
 def check_report(spark, tables: LayerTables) -> DataFrame:
     return quality.duplicate_check_report(
         tables.read(spark, "raw"), tables.read(spark, "staging"), tables.read(spark, "final")
@@ -417,10 +444,7 @@ def run_interval(spark, tables: LayerTables, landed: DataFrame, start: str, end:
     then report the duplicate checks (which undo nothing)."""
     s, e = validate_interval_text(start, end)
     rows = landing_src.stamp_raw(landing_src.landed_rows_for_interval(landed, s, e, tables.terms), batch_date, tables.terms)
-    result = loads.single_run(
-        tables.read(spark, "raw"), tables.read(spark, "staging"), tables.read(spark, "final"), rows, tables.terms
-    )
-    apply_layer_result(spark, tables, result)
+    single_load(spark, tables, rows)
     return check_report(spark, tables)
 
 
@@ -445,8 +469,7 @@ def backfill(spark, tables: LayerTables, landed: DataFrame, from_date, as_of, ba
     rows = landing_src.stamp_raw(
         valid.join(missing, ["start_date", "end_date"], "left_semi"), batch_date, tables.terms
     )
-    result = loads.single_run(raw, tables.read(spark, "staging"), tables.read(spark, "final"), rows, tables.terms)
-    written = apply_layer_result(spark, tables, result)
+    written = single_load(spark, tables, rows)
     return written.raw, check_report(spark, tables)
 
 
@@ -476,11 +499,7 @@ def run_requested_intervals(spark, data_dir, batch_date=None):
     first_col = None
     if first is not None:
         first_col = F.struct(F.lit(first["_req_at"]).alias("_req_at"), F.lit(first["first_request_id"]).alias("first_request_id"))
-    result = loads.ordered_loads(
-        tables.read(spark, "raw"), tables.read(spark, "staging"), tables.read(spark, "final"),
-        run_rows, first_col, run_count, tables.terms,
-    )
-    written = apply_layer_result(spark, tables, result)
+    written = run_loads(spark, tables, run_rows, first_col, run_count)
     counts = written.raw.groupBy("start_date", "end_date").agg(F.count(F.lit(1)).alias("raw_rows"))
     return runs.join(counts, ["start_date", "end_date"], "left").select(
         "start_date", "end_date", "first_request_id", F.coalesce("raw_rows", F.lit(0)).alias("raw_rows")

@@ -69,11 +69,12 @@ def rebuild_final(raw: DataFrame, terms=TERMS, demoted: str = DEMOTED_TERM) -> D
 
 @dataclass
 class LoadResult:
-    """Rows a sequence of runs appends to each layer."""
+    """Rows a sequence of runs appends to each layer.  ``staging`` carries
+    ``_load_run``, the order of the run that inserts each row."""
 
     raw: DataFrame
     staging: DataFrame
-    final: DataFrame
+    final: DataFrame | None = None
 
 
 def _key_has_null(keys) -> F.Column:
@@ -83,59 +84,46 @@ def _key_has_null(keys) -> F.Column:
     return cond
 
 
-def ordered_loads(
+def ordered_staging_loads(
     raw0: DataFrame,
     staging0: DataFrame,
-    final0: DataFrame,
     run_rows: DataFrame,
     first_run,
-    run_count: int,
     terms=TERMS,
-    demoted: str = DEMOTED_TERM,
 ) -> LoadResult:
-    """What ``run_count`` runs in order leave behind, computed in one pass.
-
-    Run ``i`` appends its rows to raw, then loads staging, then final, each
-    reading the whole table.  ``run_rows`` holds raw rows (with
-    ``batch_date``) plus ``_run_order``, an orderable value naming the run
-    that appends them; ``first_run`` is the smallest order of all runs
-    (runs may append nothing).
-
-    Because a loaded key never changes, the sequence has a closed form:
-
-    * a raw key is loaded at the first run after which raw holds it - the
-      first run overall when raw already held it, else the first run that
-      appends it - from the newest of its rows present at that point;
-    * a staging row reaches final at the first run after which staging holds
-      it, ranked among its group's rows present at that point.  A group is
-      one raw key, so it gains rows at most twice: rows already staged or
-      loaded by the first run, and the rows of its own key's later run;
-    * rows with a NULL key part never match, so every run inserts them again.
-    """
-    if run_count == 0:
-        empty = run_rows.sparkSession.createDataFrame
-        return LoadResult(
-            empty([], raw_schema(terms)), empty([], STAGING_SCHEMA), empty([], FINAL_SCHEMA)
-        )
-
+    """Raw and staging rows that a sequence of runs appends (see
+    :func:`ordered_loads`); final is left to :func:`ordered_final_loads` so
+    the caller can materialise the staging rows once and reuse them."""
     raw_cols = raw_schema(terms).fieldNames()
     first = F.lit(first_run) if not isinstance(first_run, F.Column) else first_run
     appended = run_rows.select(*raw_cols)
 
-    # Staging: each key's rows as of the run that first sees the key.
+    # Each key's rows as of the run that first sees the key.
     seen = raw0.select(*raw_cols, first.alias(ORDER)).unionByName(run_rows.select(*raw_cols, ORDER))
     by_key = Window.partitionBy(*RAW_KEY)
     at_load = seen.withColumn("_load_run", F.min(ORDER).over(by_key)).where(
         F.col(ORDER) == F.col("_load_run")
     )
-    latest = latest_per_key(at_load, RAW_KEY, "batch_date", terms)
+    latest = latest_per_key(at_load.drop(ORDER), RAW_KEY, "batch_date", terms)
     load_run = at_load.groupBy(*RAW_KEY).agg(F.min("_load_run").alias("_load_run"))
     candidates = to_staging_rows(latest, terms).join(
         load_run.withColumnRenamed("geoName", "country"), list(GROUP_KEY)
     )
     staged = anti_join_new_keys(candidates, staging0, STAGING_KEY)
+    return LoadResult(appended, staged.select(*STAGING_SCHEMA.fieldNames(), "_load_run"))
+
 
-    # Final: rank staging as of each row's first run.
+def ordered_final_loads(
+    staging0: DataFrame,
+    staged: DataFrame,
+    final0: DataFrame,
+    first_run,
+    run_count: int,
+    demoted: str = DEMOTED_TERM,
+) -> DataFrame:
+    """Final rows that the runs append, given the staging rows they insert
+    (with ``_load_run``)."""
+    first = F.lit(first_run) if not isinstance(first_run, F.Column) else first_run
     all_staging = staging0.select(*STAGING_SCHEMA.fieldNames(), first.alias("_load_run")).unionByName(
         staged.select(*STAGING_SCHEMA.fieldNames(), "_load_run")
     )
@@ -153,10 +141,50 @@ def ordered_loads(
     null_keys = ranked.where(_key_has_null(STAGING_KEY))
     new_final = anti_join_new_keys(complete_keys, final0, STAGING_KEY)
     repeated = null_keys.withColumn("_run", F.explode(F.sequence(F.lit(1), F.lit(int(run_count)))))
-    final_rows = new_final.select(*FINAL_SCHEMA.fieldNames()).unionByName(
+    return new_final.select(*FINAL_SCHEMA.fieldNames()).unionByName(
         repeated.select(*FINAL_SCHEMA.fieldNames())
     )
-    return LoadResult(appended, staged.select(*STAGING_SCHEMA.fieldNames()), final_rows)
+
+
+def ordered_loads(
+    raw0: DataFrame,
+    staging0: DataFrame,
+    final0: DataFrame,
+    run_rows: DataFrame,
+    first_run,
+    run_count: int,
+    terms=TERMS,
+    demoted: str = DEMOTED_TERM,
+) -> LoadResult:
+    """What ``run_count`` runs in order leave behind, computed in one pass.
+
+    Run ``i`` appends its rows to raw, then loads staging, then final, each
+    reading the whole table.  ``run_rows`` holds raw rows (with
+    ``batch_date``) plus ``_run_order``, an orderable value naming the run
+    that appends them; ``first_run`` is the smallest order of all runs
+    (runs may append nothing).
+
+    Because a loaded key never changes, the sequence has a closed form:
+
+    * a raw key is loaded at the first run after which raw holds it - the
+      first run overall when raw already held it, else the first run that
+      appends it - from the newest of its rows present at that point;
+    * a staging row reaches final at the first run after which staging holds
+      it, ranked among its group's rows present at that point.  A group is
+      one raw key, so it gains rows at most twice: rows already staged or
+      loaded by the first run, and the rows of its own key's later run;
+    * rows with a NULL key part never match, so every run inserts them again.
+    """
+    if run_count == 0:
+        empty = run_rows.sparkSession.createDataFrame
+        return LoadResult(
+            empty([], raw_schema(terms)),
+            empty([], STAGING_SCHEMA).withColumn("_load_run", F.lit(None)),
+            empty([], FINAL_SCHEMA),
+        )
+    result = ordered_staging_loads(raw0, staging0, run_rows, first_run, terms)
+    result.final = ordered_final_loads(staging0, result.staging, final0, first_run, run_count, demoted)
+    return result
 
 
 def single_run(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termshare.plans.loads import ORDER, ordered_loads
+from termshare.plans.loads import ORDER, ordered_final_loads, ordered_staging_loads
 from termshare.schemas import FINAL_SCHEMA, LANDING_SCHEMA
 from termshare.session import reliable_checkpoint
 from termshare.sources.landing import extract_quarantine, valid_landed_rows
@@ -50,20 +50,15 @@ def load_landed_batch(
     valid = valid_landed_rows(landed, tables.terms, keep=[_file_order()])
     run_rows = valid.withColumn("batch_date", F.lit(batch_date).cast("date"))
     first_col = F.struct(F.lit(first["landed_at"]).alias("landed_at"), F.lit(first["file_id"]).alias("file_id"))
-    res = ordered_loads(
-        tables.read(spark, "raw"),
-        tables.read(spark, "staging"),
-        tables.read(spark, "final"),
-        run_rows,
-        first_col,
-        run_count,
-        tables.terms,
+    raw0, staging0, final0 = (tables.read(spark, layer) for layer in ("raw", "staging", "final"))
+    staged = ordered_staging_loads(raw0, staging0, run_rows, first_col, tables.terms)
+    raw_rows = reliable_checkpoint(staged.raw)
+    staged_rows = reliable_checkpoint(staged.staging)
+    final_rows = reliable_checkpoint(
+        ordered_final_loads(staging0, staged_rows, final0, first_col, run_count)
     )
-    raw_rows = reliable_checkpoint(res.raw)
-    staging_rows = reliable_checkpoint(res.staging)
-    final_rows = reliable_checkpoint(res.final)
     tables.append(spark, "raw", raw_rows)
-    tables.append(spark, "staging", staging_rows)
+    tables.append(spark, "staging", staged_rows.drop("_load_run"))
     tables.append(spark, "final", final_rows)
     if inserted_path:
         write_table(final_rows, inserted_path, FINAL_SCHEMA, "append", partition_column=None)
