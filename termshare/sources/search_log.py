@@ -5,9 +5,12 @@ and lower-cased, equals the term.  A search delivered twice (same
 ``search_id``, identical row) counts once.  Weeks run from the Sunday on or
 before the search's UTC date.
 
-Deduplication shuffles on ``search_id`` (high cardinality, so a region that
-holds a large share of the log is spread over all tasks); the per-region
-counts that follow combine partially on the map side before their shuffle.
+Copies of a search are identical rows, so deduplication is a ``distinct``
+over the few columns a report needs (``search_id`` among them).  That plans
+as a hash aggregate that drops copies on the map side and shuffles on a key
+led by the high-cardinality id, so a region holding a large share of the log
+is spread over all tasks; the per-region counts that follow combine
+partially before their own small shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def counted_searches(log: DataFrame, terms=TERMS) -> DataFrame:
         term_of_query("query_text", terms).alias("search_term"),
         utc_date("searched_at").alias("day"),
     ).where(F.col("geoName").isNotNull() & F.col("search_term").isNotNull())
-    return rows.dropDuplicates(["search_id"])
+    return rows.distinct()
 
 
 def shares_from_counts(counts: DataFrame, group, terms=TERMS) -> DataFrame:
@@ -71,13 +74,13 @@ def events_to_raw(log: DataFrame, start, end, batch_date, terms=TERMS) -> DataFr
 
 
 def search_volume_by_region_week(log: DataFrame, terms=TERMS) -> DataFrame:
-    rows = log.where(F.col("geo_name").isNotNull()).dropDuplicates(["search_id"])
-    rows = rows.select(
+    rows = log.where(F.col("geo_name").isNotNull()).select(
+        "search_id",
         "geo_name",
         "user_id",
         week_start(utc_date("searched_at")).alias("start_date"),
         term_of_query("query_text", terms).isNotNull().alias("_match"),
-    )
+    ).distinct()
     g = rows.groupBy("geo_name", "start_date").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if("_match").alias("matching"),
@@ -99,7 +102,7 @@ def approx_distinct_searchers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def query_variants(log: DataFrame, terms=TERMS) -> DataFrame:
     rows = log.select("search_id", "query_text", term_of_query("query_text", terms).alias("term"))
-    rows = rows.where(F.col("term").isNotNull()).dropDuplicates(["search_id", "query_text"])
+    rows = rows.where(F.col("term").isNotNull()).distinct()
     return rows.groupBy("term", "query_text").agg(F.count(F.lit(1)).alias("searches"))
 
 
