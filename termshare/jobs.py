@@ -2,9 +2,9 @@
 tables as ``<name>.parquet`` and returns its result as a DataFrame.
 
 Read-only reports work on the tables directly.  Jobs that write first copy
-the three layers into a fresh warehouse under the shared folder
-(``spark.checkpoint.dir``), run there, and return the rows they wrote, so
-the input folder is never modified.
+the layers they write into a fresh warehouse under the shared folder
+(``spark.checkpoint.dir``), read the other layers in place, and return the
+rows they wrote, so the input folder is never modified.
 
 Parameters a job needs and the caller does not give default to values
 derived from the data: the as-of day of a landing run is the UTC day of the
@@ -341,15 +341,15 @@ def _append(spark, tables: LayerTables, layer: str, rows: DataFrame) -> DataFram
 
 def load_staging(spark, data_dir):
     """Insert unseen keys of the newest raw fetches into staging."""
-    tables = seed_warehouse(spark, data_dir, ("raw", "staging"))
-    rows = loads.load_staging(tables.read(spark, "raw"), tables.read(spark, "staging"))
+    tables = seed_warehouse(spark, data_dir, ("staging",))
+    rows = loads.load_staging(read_raw(spark, data_dir), tables.read(spark, "staging"))
     return _append(spark, tables, "staging", rows)
 
 
 def load_final(spark, data_dir):
     """Rank staging and insert unseen keys into final."""
-    tables = seed_warehouse(spark, data_dir, ("staging", "final"))
-    rows = loads.load_final(tables.read(spark, "staging"), tables.read(spark, "final"))
+    tables = seed_warehouse(spark, data_dir, ("final",))
+    rows = loads.load_final(read_staging(spark, data_dir), tables.read(spark, "final"))
     return _append(spark, tables, "final", rows)
 
 
@@ -490,15 +490,18 @@ def run_requested_intervals(spark, data_dir, batch_date=None):
     intervals = reliable_checkpoint(requests_src.requested_intervals(read_requests(spark, data_dir)))
     order = F.struct("_req_at", "first_request_id")
     runs = intervals.select("start_date", "end_date", "first_request_id", F.col("first_requested_at").alias("_req_at"))
-    first = runs.agg(F.min(order).alias("f")).first()["f"]
-    run_count = runs.count()
+    summary = runs.agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).first()
+    first, run_count = summary["first"], summary["n"]
     valid = landing_src.valid_landed_rows(read_landing(spark, data_dir), tables.terms)
     run_rows = valid.join(runs, ["start_date", "end_date"]).withColumns(
         {"batch_date": F.lit(batch_date).cast("date"), loads.ORDER: order}
     )
     first_col = None
     if first is not None:
-        first_col = F.struct(F.lit(first["_req_at"]).alias("_req_at"), F.lit(first["first_request_id"]).alias("first_request_id"))
+        first_col = F.struct(
+            F.lit(first["_req_at"]).alias("_req_at"),
+            F.lit(first["first_request_id"]).alias("first_request_id"),
+        )
     written = run_loads(spark, tables, run_rows, first_col, run_count)
     counts = written.raw.groupBy("start_date", "end_date").agg(F.count(F.lit(1)).alias("raw_rows"))
     return runs.join(counts, ["start_date", "end_date"], "left").select(
@@ -508,8 +511,8 @@ def run_requested_intervals(spark, data_dir, batch_date=None):
 
 def rebuild_layers_from_raw(spark, data_dir):
     """Replace staging and final by a rebuild from the whole raw table."""
-    tables = seed_warehouse(spark, data_dir, ("raw",))
-    rebuilt = reliable_checkpoint(loads.rebuild_final(tables.read(spark, "raw"), tables.terms))
+    tables = LayerTables(new_work_dir(spark, "warehouse"))
+    rebuilt = reliable_checkpoint(loads.rebuild_final(read_raw(spark, data_dir), tables.terms))
     tables.overwrite(spark, "staging", rebuilt.select(*STAGING_SCHEMA.fieldNames()))
     tables.overwrite(spark, "final", rebuilt)
     return rebuilt
@@ -534,9 +537,9 @@ def replace_groups(spark, tables: LayerTables, layer: str, replacement: DataFram
 
 def apply_corrections_upsert(spark, data_dir):
     """Replace the staging and final groups whose newest raw fetch differs."""
-    tables = seed_warehouse(spark, data_dir)
+    tables = seed_warehouse(spark, data_dir, ("staging", "final"))
     corrected = reliable_checkpoint(
-        reports.corrected_groups(tables.read(spark, "raw"), tables.read(spark, "staging"), tables.terms)
+        reports.corrected_groups(read_raw(spark, data_dir), tables.read(spark, "staging"), tables.terms)
     )
     replace_groups(spark, tables, "staging", corrected.select(*STAGING_SCHEMA.fieldNames()))
     replace_groups(spark, tables, "final", corrected)

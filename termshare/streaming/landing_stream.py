@@ -40,10 +40,12 @@ def load_landed_batch(
 ) -> int:
     """Load one batch of landed rows file by file; returns the file count."""
     files = landed.select("landed_at", "file_id").distinct()
-    first = files.agg(F.min(F.struct("landed_at", "file_id")).alias("f")).first()["f"]
+    summary = files.agg(
+        F.min(F.struct("landed_at", "file_id")).alias("first"), F.count(F.lit(1)).alias("n")
+    ).first()
+    first, run_count = summary["first"], summary["n"]
     if first is None:
         return 0
-    run_count = files.count()
     if quarantine_path:
         rejected = extract_quarantine(landed)
         write_table(rejected, quarantine_path, rejected.schema, "append", partition_column=None)
