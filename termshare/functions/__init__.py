@@ -11,9 +11,17 @@ from termshare.functions.dates import (
 )
 from termshare.functions.ordering import latest_row_order, rank_order, term_values_struct
 from termshare.functions.shares import share_value
-from termshare.functions.text import is_missing_region, normalized_query, term_of_query
+from termshare.functions.text import (
+    cast_string,
+    is_missing_region,
+    normalized_query,
+    replace_substring,
+    term_of_query,
+)
 
 __all__ = [
+    "cast_string",
+    "replace_substring",
     "format_timeframe",
     "is_missing_region",
     "is_sunday",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from termshare.functions.dates import utc_date
 from termshare.operators import quality
-from termshare.operators.calendar import weekly_intervals
+from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
 from termshare.plans import loads, reports
@@ -151,6 +151,39 @@ def partial_groups(spark, data_dir):
     )
 
 
+def check_raw_duplicates(spark, data_dir):
+    """The raw duplicate check alone: one row."""
+    return quality.check_raw_duplicates(read_raw(spark, data_dir))
+
+
+def check_staging_duplicates(spark, data_dir):
+    """The staging duplicate check alone: one row."""
+    return quality.check_staging_duplicates(read_staging(spark, data_dir))
+
+
+def check_final_duplicates(spark, data_dir):
+    """The final duplicate check alone (grouped by rank too): one row."""
+    return quality.check_final_duplicates(read_final(spark, data_dir))
+
+
+def unpivot_terms(spark, data_dir):
+    """Every raw fetch in long form, one row per term, zeros and NULLs kept,
+    for comparing fetches of one key term by term."""
+    from termshare.operators.reshape import unpivot_terms as _unpivot
+
+    long = _unpivot(read_raw(spark, data_dir), ("geoName", "start_date", "end_date", "batch_date"))
+    return long.select("geoName", "search_term", "search_term_interest", "start_date", "end_date", "batch_date")
+
+
+def weekly_intervals(spark, data_dir, from_date=None, as_of=None):
+    """The completed Sunday-to-Sunday weeks from the earliest raw interval
+    (or ``from_date``) to the newest landing (or ``as_of``)."""
+    if from_date is None:
+        from_date = read_raw(spark, data_dir).agg(F.min("start_date")).first()[0]
+    as_of = as_of or landing_as_of(spark, data_dir)
+    return weekly_intervals_of(spark, from_date, as_of)
+
+
 def refetch_summary(spark, data_dir):
     return reports.refetch_summary(read_raw(spark, data_dir))
 
@@ -364,6 +397,18 @@ def ingest_extracts_to_raw(spark, data_dir, batch_date=None):
     return _append(spark, tables, "raw", rows)
 
 
+def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None):
+    """The scheduled extract step: append one interval's valid landed rows
+    (default: the week just completed as of the newest landing) to raw."""
+    as_of = landing_as_of(spark, data_dir)
+    if start is None or end is None:
+        start, end = last_completed_week(as_of)
+    tables = seed_warehouse(spark, data_dir, ("raw",))
+    landed = landing_src.landed_rows_for_interval(read_landing(spark, data_dir), start, end, tables.terms)
+    rows = landing_src.stamp_raw(landed, batch_date or as_of, tables.terms)
+    return _append(spark, tables, "raw", rows)
+
+
 def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
     """Append one fetch computed from the search log (default: the last
     week completed by the newest search, stamped with that day)."""
@@ -462,7 +507,7 @@ def weekly_run(spark, data_dir, start: str | None = None, end: str | None = None
 def backfill(spark, tables: LayerTables, landed: DataFrame, from_date, as_of, batch_date):
     """Load every completed week since ``from_date`` that raw lacks, from the
     landed rows, in one pass; returns (appended raw rows, check report)."""
-    calendar = weekly_intervals(spark, from_date, as_of)
+    calendar = weekly_intervals_of(spark, from_date, as_of)
     raw = tables.read(spark, "raw")
     missing = calendar.join(raw.select("start_date", "end_date"), ["start_date", "end_date"], "left_anti")
     valid = landing_src.valid_landed_rows(landed, tables.terms)

@@ -18,9 +18,18 @@ REASON_BAD_DATE = "bad_date"
 REASON_REVERSED = "reversed"
 
 
-def read_landing(spark: SparkSession, path: str, schema=LANDING_SCHEMA) -> DataFrame:
-    """Read landed extract files with an explicit schema (no inference)."""
-    return spark.read.schema(schema).parquet(path)
+def read_landing(
+    spark: SparkSession, path: str, schema=LANDING_SCHEMA, fmt: str = "parquet"
+) -> DataFrame:
+    """Read landed extract files with an explicit schema (no inference).
+
+    ``fmt`` is ``parquet``, ``csv`` (with a header line) or ``json`` (one
+    object per line); every format yields the same columns and types.
+    """
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("mode", "FAILFAST")
+    return reader.load(path)
 
 
 def _as_date(v):

@@ -117,6 +117,18 @@ def scan_table(spark: SparkSession, tables: LayerTables, layer: str) -> DataFram
     return tables.read(spark, layer)
 
 
+def append_raw(spark: SparkSession, tables: LayerTables, rows: DataFrame) -> None:
+    """Append raw rows with no key check: raw keeps every fetch, so appending
+    the same rows twice stores them twice."""
+    tables.append(spark, "raw", rows)
+
+
+def insert_select(spark: SparkSession, tables: LayerTables, layer: str, query: DataFrame) -> None:
+    """Append a query's rows to a layer, matching columns by name and casting
+    to the layer's declared types (never by position)."""
+    tables.append(spark, layer, query)
+
+
 def seed_layers(
     spark: SparkSession,
     tables: LayerTables,
