@@ -52,11 +52,35 @@ def load_staging(raw: DataFrame, staging: DataFrame, terms=TERMS) -> DataFrame:
     return new.select(*STAGING_SCHEMA.fieldNames())
 
 
+def mark_new_keys(rows: DataFrame, target: DataFrame, keys=STAGING_KEY) -> DataFrame:
+    """Add ``_new``: true when the row's key is absent from ``target``
+    (plain equality, so a key with a NULL part is always new)."""
+    keys = list(keys)
+    held = target.select(*keys).distinct().withColumn("_held", F.lit(True))
+    return rows.join(held, keys, "left").withColumn("_new", F.col("_held").isNull()).drop("_held")
+
+
+def groups_with_new_rows(marked: DataFrame, group=GROUP_KEY) -> DataFrame:
+    """Only the groups holding a new row; NULL group columns match NULL.
+
+    A weekly load touches a few groups, so the filter set is small and
+    adaptive execution can broadcast it; the groups that gain nothing are
+    never shuffled or sorted for ranking.
+    """
+    group = list(group)
+    touched = marked.where("_new").select(*[F.col(c).alias(f"_g_{c}") for c in group]).distinct()
+    cond = [marked[c].eqNullSafe(touched[f"_g_{c}"]) for c in group]
+    return marked.join(touched, cond, "left_semi")
+
+
 def load_final(staging: DataFrame, final: DataFrame, demoted: str = DEMOTED_TERM) -> DataFrame:
-    """Final rows to insert: every staging row ranked in its group (before
-    any filtering, so groups are complete), keeping keys final lacks."""
-    ranked = rank_terms(staging, GROUP_KEY, demoted=demoted)
-    return anti_join_new_keys(ranked, final, STAGING_KEY).select(*FINAL_SCHEMA.fieldNames())
+    """Final rows to insert: staging rows whose key final lacks, each ranked
+    among all staging rows of its group (the whole group, not just the new
+    rows).  Groups with nothing new cannot produce output, so only the
+    groups holding a new row are ranked."""
+    marked = groups_with_new_rows(mark_new_keys(staging, final))
+    ranked = rank_terms(marked, GROUP_KEY, demoted=demoted)
+    return ranked.where("_new").select(*FINAL_SCHEMA.fieldNames())
 
 
 def rebuild_final(raw: DataFrame, terms=TERMS, demoted: str = DEMOTED_TERM) -> DataFrame:
@@ -127,6 +151,7 @@ def ordered_final_loads(
     all_staging = staging0.select(*STAGING_SCHEMA.fieldNames(), first.alias("_load_run")).unionByName(
         staged.select(*STAGING_SCHEMA.fieldNames(), "_load_run")
     )
+    all_staging = groups_with_new_rows(mark_new_keys(all_staging, final0))
     at_first = F.col("_load_run") == first
     order = rank_order("search_term_interest", "search_term", demoted)
     whole_group = Window.partitionBy(*GROUP_KEY).orderBy(*order)
@@ -139,7 +164,7 @@ def ordered_final_loads(
     )
     complete_keys = ranked.where(~_key_has_null(STAGING_KEY))
     null_keys = ranked.where(_key_has_null(STAGING_KEY))
-    new_final = anti_join_new_keys(complete_keys, final0, STAGING_KEY)
+    new_final = complete_keys.where("_new")
     repeated = null_keys.withColumn("_run", F.explode(F.sequence(F.lit(1), F.lit(int(run_count)))))
     return new_final.select(*FINAL_SCHEMA.fieldNames()).unionByName(
         repeated.select(*FINAL_SCHEMA.fieldNames())

@@ -138,11 +138,17 @@ def test_approximations_stay_within_bounds(spark):
             assert v in window
 
 
-def test_no_python_udfs_and_anti_joins_in_loads(spark, workdir):
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_load_plans_stay_in_the_jvm(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
-    plan_staging = loads.load_staging(jobs.read_raw(spark, data_dir), jobs.read_staging(spark, data_dir))
-    plan_final = loads.load_final(jobs.read_staging(spark, data_dir), jobs.read_final(spark, data_dir))
-    for df in (plan_staging, plan_final):
-        text = df._jdf.queryExecution().executedPlan().toString()
-        assert "LeftAnti" in text
+    plan_staging = _plan(loads.load_staging(jobs.read_raw(spark, data_dir), jobs.read_staging(spark, data_dir)))
+    plan_final = _plan(loads.load_final(jobs.read_staging(spark, data_dir), jobs.read_final(spark, data_dir)))
+    assert "LeftAnti" in plan_staging
+    # Final ranks only the groups holding a new key: a semi-join filters
+    # staging before the window.
+    assert "LeftSemi" in plan_final
+    for text in (plan_staging, plan_final):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
