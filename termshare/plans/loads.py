@@ -26,7 +26,7 @@ from termshare.functions.ordering import rank_order
 from termshare.operators.keys import anti_join_new_keys
 from termshare.operators.latest import latest_per_key
 from termshare.operators.rank import rank_terms
-from termshare.operators.reshape import to_staging_rows
+from termshare.operators.reshape import to_staging_rows, unpivot_terms
 from termshare.schemas import (
     DEMOTED_TERM,
     FINAL_SCHEMA,
@@ -128,11 +128,11 @@ def ordered_staging_loads(
     at_load = seen.withColumn("_load_run", F.min(ORDER).over(by_key)).where(
         F.col(ORDER) == F.col("_load_run")
     )
-    latest = latest_per_key(at_load.drop(ORDER), RAW_KEY, "batch_date", terms)
-    load_run = at_load.groupBy(*RAW_KEY).agg(F.min("_load_run").alias("_load_run"))
-    candidates = to_staging_rows(latest, terms).join(
-        load_run.withColumnRenamed("geoName", "country"), list(GROUP_KEY)
-    )
+    # The load run is the same for every row of a key here, so it rides
+    # along as a grouping column of the newest-fetch aggregate.
+    latest = latest_per_key(at_load.drop(ORDER), list(RAW_KEY) + ["_load_run"], "batch_date", terms)
+    long = unpivot_terms(latest, ("geoName", "start_date", "end_date", "_load_run"), terms)
+    candidates = long.withColumnRenamed("geoName", "country")
     staged = anti_join_new_keys(candidates, staging0, STAGING_KEY)
     return LoadResult(appended, staged.select(*STAGING_SCHEMA.fieldNames(), "_load_run"))
 
