@@ -244,7 +244,8 @@ def missing_region_rows(spark, data_dir):
 
 def rank_terms(spark, data_dir):
     """Staging rows ranked within their region and interval; nothing written."""
-    return _rank_terms(read_staging(spark, data_dir), GROUP_KEY).select(*FINAL_SCHEMA.fieldNames())
+    ranked = _rank_terms(read_staging(spark, data_dir), GROUP_KEY, collapse_copies=True)
+    return ranked.select(*FINAL_SCHEMA.fieldNames())
 
 
 def rank_consistency(spark, data_dir):

@@ -79,7 +79,7 @@ def load_final(staging: DataFrame, final: DataFrame, demoted: str = DEMOTED_TERM
     rows).  Groups with nothing new cannot produce output, so only the
     groups holding a new row are ranked."""
     marked = groups_with_new_rows(mark_new_keys(staging, final))
-    ranked = rank_terms(marked, GROUP_KEY, demoted=demoted)
+    ranked = rank_terms(marked, GROUP_KEY, demoted=demoted, collapse_copies=True)
     return ranked.where("_new").select(*FINAL_SCHEMA.fieldNames())
 
 
@@ -122,15 +122,20 @@ def ordered_staging_loads(
     first = F.lit(first_run) if not isinstance(first_run, F.Column) else first_run
     appended = run_rows.select(*raw_cols)
 
-    # Each key's rows as of the run that first sees the key.
+    # Per key, the row loaded: from the earliest run that holds the key,
+    # the newest batch, then the higher term values in list order.  One
+    # grouped minimum over an ascending encoding of that order combines on
+    # the map side, so a key with very many fetches is never one task's work.
     seen = raw0.select(*raw_cols, first.alias(ORDER)).unionByName(run_rows.select(*raw_cols, ORDER))
-    by_key = Window.partitionBy(*RAW_KEY)
-    at_load = seen.withColumn("_load_run", F.min(ORDER).over(by_key)).where(
-        F.col(ORDER) == F.col("_load_run")
+    order_key = F.struct(
+        F.col(ORDER).alias("_run"),
+        F.col("batch_date").isNull().alias("_b_null"),
+        (-F.unix_date("batch_date")).alias("_b"),
+        *[F.struct(F.col(t).isNull(), -F.col(t)).alias(f"_k_{t}") for t in terms],
+        F.struct(*[F.col(c) for c in raw_cols if c not in RAW_KEY]).alias("_row"),
     )
-    # The load run is the same for every row of a key here, so it rides
-    # along as a grouping column of the newest-fetch aggregate.
-    latest = latest_per_key(at_load.drop(ORDER), list(RAW_KEY) + ["_load_run"], "batch_date", terms)
+    picked = seen.groupBy(*RAW_KEY).agg(F.min(order_key).alias("_p"))
+    latest = picked.select(*RAW_KEY, "_p._row.*", F.col("_p._run").alias("_load_run"))
     long = unpivot_terms(latest, ("geoName", "start_date", "end_date", "_load_run"), terms)
     candidates = long.withColumnRenamed("geoName", "country")
     staged = anti_join_new_keys(candidates, staging0, STAGING_KEY)
@@ -152,15 +157,25 @@ def ordered_final_loads(
         staged.select(*STAGING_SCHEMA.fieldNames(), "_load_run")
     )
     all_staging = groups_with_new_rows(mark_new_keys(all_staging, final0))
+    # Row numbers over counted copies (see rank_terms): identical rows are
+    # counted first, each count then expands to consecutive ranks.  Rows
+    # present at the first run rank among themselves; rows loaded later rank
+    # among the whole group.
+    cols = all_staging.columns
+    counted = all_staging.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     at_first = F.col("_load_run") == first
-    order = rank_order("search_term_interest", "search_term", demoted)
-    whole_group = Window.partitionBy(*GROUP_KEY).orderBy(*order)
-    early_part = Window.partitionBy(*GROUP_KEY, at_first).orderBy(*order)
-    ranked = all_staging.withColumn(
-        "rank",
-        F.when(at_first, F.row_number().over(early_part))
-        .otherwise(F.row_number().over(whole_group))
-        .cast("long"),
+    rest = [c for c in cols if c not in set(GROUP_KEY) | {"search_term", "search_term_interest"}]
+    order = rank_order("search_term_interest", "search_term", demoted) + [F.col(c).asc_nulls_first() for c in rest]
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    whole_group = Window.partitionBy(*GROUP_KEY).orderBy(*order).rowsBetween(*upto)
+    early_part = Window.partitionBy(*GROUP_KEY, at_first).orderBy(*order).rowsBetween(*upto)
+    first_rank = F.when(at_first, F.sum("_copies").over(early_part)).otherwise(
+        F.sum("_copies").over(whole_group)
+    ) - F.col("_copies") + 1
+    with_first = counted.withColumn("_first", first_rank.cast("long"))
+    ranked = with_first.select(
+        *cols,
+        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias("rank"),
     )
     complete_keys = ranked.where(~_key_has_null(STAGING_KEY))
     null_keys = ranked.where(_key_has_null(STAGING_KEY))

@@ -185,3 +185,17 @@ def test_runs_through_tables_match_brute_force(spark, workdir):
     staging, final, _ = _brute_force(spark, raw0, staging0, final0, files)
     assert Counter(tuple(r) for r in tables.read(spark, "staging").collect()) == Counter(staging)
     assert Counter(tuple(r) for r in tables.read(spark, "final").collect()) == Counter(final)
+
+
+def test_counted_copies_rank_like_row_numbers(spark):
+    from termshare.operators.rank import rank_terms
+
+    # One group stored hundreds of times over, a NULL-country group and ties.
+    rows = [("A", t, v, *W1) for t, v in zip(TERMS, [10, 10, 30, None, 10])] * 300
+    rows += [(None, "vpn", 5, *W1), (None, "vpn", 5, *W1), (None, "wifi", 5, *W1)]
+    rows += [("B", t, 20, *W2) for t in TERMS]
+    staging = spark.createDataFrame(rows, STAGING_SCHEMA)
+    plain = Counter(tuple(r) for r in rank_terms(staging).collect())
+    counted = Counter(tuple(r) for r in rank_terms(staging, collapse_copies=True).collect())
+    assert counted == plain
+    assert sorted(r[5] for r in plain if r[0] == "A") == list(range(1, 1501))
