@@ -294,9 +294,7 @@ def refetch_summary(raw: DataFrame, terms=TERMS) -> DataFrame:
 
 def same_day_conflicts(raw: DataFrame, terms=TERMS) -> DataFrame:
     values = F.struct(*[F.col(t) for t in terms])
-    per_day = raw.groupBy(*RAW_KEY, "batch_date").agg(
-        F.min(values).alias("_lo"), F.max(values).alias("_hi"), F.count_distinct(values).alias("_v")
-    )
+    per_day = raw.groupBy(*RAW_KEY, "batch_date").agg(F.count_distinct(values).alias("_v"))
     newest = per_day.groupBy(*RAW_KEY).agg(F.max(F.struct("batch_date", "_v")).alias("_n"))
     return newest.where(F.col("_n._v") > 1).select(
         *RAW_KEY, F.col("_n.batch_date").alias("batch_date"), F.col("_n._v").cast("long").alias("variants")
