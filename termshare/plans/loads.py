@@ -177,13 +177,13 @@ def ordered_final_loads(
         *cols,
         F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias("rank"),
     )
-    complete_keys = ranked.where(~_key_has_null(STAGING_KEY))
-    null_keys = ranked.where(_key_has_null(STAGING_KEY))
-    new_final = complete_keys.where("_new")
-    repeated = null_keys.withColumn("_run", F.explode(F.sequence(F.lit(1), F.lit(int(run_count)))))
-    return new_final.select(*FINAL_SCHEMA.fieldNames()).unionByName(
-        repeated.select(*FINAL_SCHEMA.fieldNames())
-    )
+    # A new key is inserted once; a key with a NULL part never matches, so
+    # every run inserts it again.  One repeat count keeps this a single plan.
+    times = F.when(_key_has_null(STAGING_KEY), F.lit(int(run_count))).when(F.col("_new"), 1).otherwise(0)
+    inserted = ranked.withColumn("_times", times).where(F.col("_times") > 0)
+    return inserted.select(
+        *FINAL_SCHEMA.fieldNames(), F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_run")
+    ).select(*FINAL_SCHEMA.fieldNames())
 
 
 def ordered_loads(
