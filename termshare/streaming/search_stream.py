@@ -19,7 +19,7 @@ from termshare.functions.dates import utc_date, week_start
 from termshare.functions.text import term_of_query
 from termshare.schemas import SEARCH_LOG_SCHEMA, TERMS
 from termshare.sources.search_log import shares_from_counts
-from termshare.sources.tables import path_exists, read_table, write_table
+from termshare.sources.tables import path_exists, read_table
 
 
 def read_search_stream(spark: SparkSession, log_dir: str, file_glob: str | None = None) -> DataFrame:
