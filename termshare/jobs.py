@@ -444,19 +444,26 @@ def apply_layer_result(
     return loads.LoadResult(raw_rows, staging_rows, final_rows)
 
 
-def run_loads(spark, tables: LayerTables, run_rows: DataFrame, first_run, run_count: int) -> loads.LoadResult:
+def run_loads(
+    spark, tables: LayerTables, run_rows: DataFrame, first_run, run_count: int, dates=None
+) -> loads.LoadResult:
     """Append ``run_rows`` as ``run_count`` ordered runs (see
-    :func:`termshare.plans.loads.ordered_loads`)."""
-    raw0, staging0, final0 = (tables.read(spark, layer) for layer in LAYERS)
+    :func:`termshare.plans.loads.ordered_loads`).  ``dates`` optionally
+    limits the loads to a range of start dates (see
+    :func:`termshare.plans.loads.within_start_dates`); it must cover the
+    appended rows."""
+    raw0, staging0, final0 = (
+        loads.within_start_dates(tables.read(spark, layer), dates) for layer in LAYERS
+    )
     if run_count == 0:
         return loads.ordered_loads(raw0, staging0, final0, run_rows, first_run, 0, tables.terms)
     staged = loads.ordered_staging_loads(raw0, staging0, run_rows, first_run, tables.terms)
     return apply_layer_result(spark, tables, staged, staging0, final0, first_run, run_count)
 
 
-def single_load(spark, tables: LayerTables, appended: DataFrame) -> loads.LoadResult:
+def single_load(spark, tables: LayerTables, appended: DataFrame, dates=None) -> loads.LoadResult:
     """One run: append rows to raw, load staging, load final."""
-    return run_loads(spark, tables, appended.withColumn(loads.ORDER, F.lit(0)), 0, 1)
+    return run_loads(spark, tables, appended.withColumn(loads.ORDER, F.lit(0)), 0, 1, dates)
 
 
 def check_report(spark, tables: LayerTables) -> DataFrame:
@@ -485,12 +492,25 @@ def validate_interval_text(start: str, end: str) -> tuple[dt.date, dt.date]:
     return out[0], out[1]
 
 
-def run_interval(spark, tables: LayerTables, landed: DataFrame, start: str, end: str, batch_date) -> DataFrame:
+def run_interval(
+    spark,
+    tables: LayerTables,
+    landed: DataFrame,
+    start: str,
+    end: str,
+    batch_date,
+    only_this_interval: bool = False,
+) -> DataFrame:
     """One run: ingest the interval's landed rows, load staging and final,
-    then report the duplicate checks (which undo nothing)."""
+    then report the duplicate checks (which undo nothing).
+
+    By default the loads read whole tables, so keys still pending from
+    other weeks load too.  ``only_this_interval`` restricts them to the
+    interval's start date, reading one date partition per layer.
+    """
     s, e = validate_interval_text(start, end)
     rows = landing_src.stamp_raw(landing_src.landed_rows_for_interval(landed, s, e, tables.terms), batch_date, tables.terms)
-    single_load(spark, tables, rows)
+    single_load(spark, tables, rows, (s, s) if only_this_interval else None)
     return check_report(spark, tables)
 
 

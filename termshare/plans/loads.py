@@ -46,8 +46,24 @@ def staging_candidates(raw: DataFrame, terms=TERMS) -> DataFrame:
     return to_staging_rows(latest_per_key(raw, RAW_KEY, "batch_date", terms), terms)
 
 
-def load_staging(raw: DataFrame, staging: DataFrame, terms=TERMS) -> DataFrame:
-    """Staging rows to insert: candidates whose key staging lacks."""
+def within_start_dates(rows: DataFrame, dates=None) -> DataFrame:
+    """Rows whose ``start_date`` lies in ``dates = (first, last)``, inclusive.
+
+    Every key, group and window of the loads includes ``start_date``, so
+    restricting all inputs to the same range gives exactly the rows a whole
+    table load would give for those dates.  On a date-partitioned table the
+    filter prunes partitions, so only those weeks' files are read.
+    """
+    if dates is None:
+        return rows
+    first, last = dates
+    return rows.where(F.col("start_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def load_staging(raw: DataFrame, staging: DataFrame, terms=TERMS, dates=None) -> DataFrame:
+    """Staging rows to insert: candidates whose key staging lacks.
+    ``dates`` optionally limits the load to a range of start dates."""
+    raw, staging = within_start_dates(raw, dates), within_start_dates(staging, dates)
     new = anti_join_new_keys(staging_candidates(raw, terms), staging, STAGING_KEY)
     return new.select(*STAGING_SCHEMA.fieldNames())
 
@@ -73,11 +89,15 @@ def groups_with_new_rows(marked: DataFrame, group=GROUP_KEY) -> DataFrame:
     return marked.join(touched, cond, "left_semi")
 
 
-def load_final(staging: DataFrame, final: DataFrame, demoted: str = DEMOTED_TERM) -> DataFrame:
+def load_final(
+    staging: DataFrame, final: DataFrame, demoted: str = DEMOTED_TERM, dates=None
+) -> DataFrame:
     """Final rows to insert: staging rows whose key final lacks, each ranked
     among all staging rows of its group (the whole group, not just the new
     rows).  Groups with nothing new cannot produce output, so only the
-    groups holding a new row are ranked."""
+    groups holding a new row are ranked.  ``dates`` optionally limits the
+    load to a range of start dates."""
+    staging, final = within_start_dates(staging, dates), within_start_dates(final, dates)
     marked = groups_with_new_rows(mark_new_keys(staging, final))
     ranked = rank_terms(marked, GROUP_KEY, demoted=demoted, collapse_copies=True)
     return ranked.where("_new").select(*FINAL_SCHEMA.fieldNames())

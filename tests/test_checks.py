@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,27 @@ def test_load_plans_stay_in_the_jvm(spark):
     assert "LeftSemi" in plan_final
     for text in (plan_staging, plan_final):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_date_range_loads_prune_partitions_and_match_whole_loads(spark, workdir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    tables = LayerTables(workdir)
+    for layer in ("raw", "staging", "final"):
+        tables.append(spark, layer, jobs.read_layer(spark, data_dir, layer))
+    raw, staging, final = (tables.read(spark, layer) for layer in ("raw", "staging", "final"))
+    dates = (D(2023, 1, 1), D(2023, 2, 26))
+    ranged = loads.load_staging(raw, staging, dates=dates)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(ranged)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2
+    pruned = re.compile(r"PartitionFilters: \[isnotnull\(start_date#\d+\), \(start_date#\d+ >= 2023-01-01\)")
+    assert all(pruned.search(line) for line in scans)
+    whole = loads.load_staging(raw, staging).where(F.col("start_date").between(*dates))
+    assert sorted(map(tuple, ranged.collect())) == sorted(map(tuple, whole.collect()))
+    ranked = loads.load_final(staging, final, dates=dates)
+    whole_final = loads.load_final(staging, final).where(F.col("start_date").between(*dates))
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(map(tuple, whole_final.collect()), key=str)
