@@ -177,3 +177,17 @@ def test_date_range_loads_prune_partitions_and_match_whole_loads(spark, workdir)
     ranked = loads.load_final(staging, final, dates=dates)
     whole_final = loads.load_final(staging, final).where(F.col("start_date").between(*dates))
     assert sorted(map(tuple, ranked.collect()), key=str) == sorted(map(tuple, whole_final.collect()), key=str)
+
+
+def test_landed_files_read_alike_in_every_format(spark, workdir):
+    from termshare.sources.landing import read_landing
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows = jobs.read_landing(spark, data_dir)
+    rows.write.option("header", "true").csv(f"{workdir}/csv")
+    rows.write.json(f"{workdir}/json")
+    want = sorted(map(tuple, rows.collect()), key=str)
+    for fmt in ("csv", "json"):
+        got = read_landing(spark, f"{workdir}/{fmt}", fmt=fmt)
+        assert got.schema == rows.schema
+        assert sorted(map(tuple, got.collect()), key=str) == want
