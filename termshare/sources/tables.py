@@ -127,15 +127,3 @@ def insert_select(spark: SparkSession, tables: LayerTables, layer: str, query: D
     """Append a query's rows to a layer, matching columns by name and casting
     to the layer's declared types (never by position)."""
     tables.append(spark, layer, query)
-
-
-def seed_layers(
-    spark: SparkSession,
-    tables: LayerTables,
-    sources: dict[str, DataFrame],
-) -> LayerTables:
-    """Write existing layer contents (e.g. an export of each layer) into
-    ``tables``, partitioned by start date.  Used to import a warehouse."""
-    for layer, rows in sources.items():
-        write_table(rows, tables.path(layer), tables.schema(layer), "overwrite")
-    return tables
