@@ -544,7 +544,8 @@ def backfill_missing_weeks(spark, data_dir, from_date="2020-01-01", as_of=None,
     landed_as_of = landing_as_of(spark, data_dir)
     as_of = as_of or landed_as_of
     tables = seed_warehouse(spark, data_dir)
-    rows, _report = backfill(spark, tables, read_landing(spark, data_dir), from_date, as_of, batch_date or landed_as_of)
+    rows, report = backfill(spark, tables, read_landing(spark, data_dir), from_date, as_of, batch_date or landed_as_of)
+    report.write.mode("append").parquet(f"{tables.root}/check_reports")
     return rows
 
 
