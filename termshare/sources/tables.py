@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def remove_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete a folder the caller created or owns as a table."""
     fs, p = _fs_path(spark, path)

@@ -4,14 +4,17 @@ The landing folder is read as a file stream with an explicit schema and a
 checkpoint, triggered with ``availableNow`` so that each run processes what
 has landed since the last one and then stops.  Each micro-batch:
 
-1. writes invalid rows, with their reason, to a quarantine table;
-2. computes in one pass what handling its files one at a time (ordered by
+1. computes in one pass what handling its files one at a time (ordered by
    ``landed_at``, then ``file_id``) would append to raw, staging and final,
-   so the earliest-landed version of a new key wins;
-3. appends those rows, then records the batch as done.
+   so the earliest-landed version of a new key wins, plus the invalid rows
+   with their reason;
+2. writes those rows to a folder of the batch under the checkpoint;
+3. appends them to the quarantine table and the layers, marking each
+   target done, then marks the batch done.
 
-A replayed batch whose marker exists is skipped, so a restart neither
-repeats nor skips files.  No watermark: files for old weeks still load.
+A replayed batch reuses its written rows and skips what is marked, so a
+restart or a retry neither repeats nor skips files.  No watermark: files
+for old weeks still load.
 """
 
 from __future__ import annotations
@@ -23,48 +26,78 @@ from termshare.plans.loads import ORDER, ordered_final_loads, ordered_staging_lo
 from termshare.schemas import FINAL_SCHEMA, LANDING_SCHEMA
 from termshare.session import reliable_checkpoint
 from termshare.sources.landing import extract_quarantine, valid_landed_rows
-from termshare.sources.tables import LayerTables, path_exists, write_table
+from termshare.sources.tables import LayerTables, path_exists, touch, write_table
 
 
 def _file_order() -> F.Column:
     return F.struct(F.col("landed_at"), F.col("file_id")).alias(ORDER)
 
 
-def load_landed_batch(
-    spark: SparkSession,
-    tables: LayerTables,
-    landed: DataFrame,
-    batch_date,
-    quarantine_path: str | None = None,
-    inserted_path: str | None = None,
-) -> int:
-    """Load one batch of landed rows file by file; returns the file count."""
+def compute_landed_batch(spark: SparkSession, tables: LayerTables, landed: DataFrame, batch_date) -> dict:
+    """The rows one batch of landed files adds to each layer, computed from
+    the tables as they are now, as if the files ran one at a time in
+    landing order.  Empty when the batch holds no file."""
     files = landed.select("landed_at", "file_id").distinct()
     summary = files.agg(
         F.min(F.struct("landed_at", "file_id")).alias("first"), F.count(F.lit(1)).alias("n")
     ).first()
     first, run_count = summary["first"], summary["n"]
     if first is None:
-        return 0
-    if quarantine_path:
-        rejected = extract_quarantine(landed)
-        write_table(rejected, quarantine_path, rejected.schema, "append", partition_column=None)
+        return {}
     valid = valid_landed_rows(landed, tables.terms, keep=[_file_order()])
     run_rows = valid.withColumn("batch_date", F.lit(batch_date).cast("date"))
     first_col = F.struct(F.lit(first["landed_at"]).alias("landed_at"), F.lit(first["file_id"]).alias("file_id"))
     raw0, staging0, final0 = (tables.read(spark, layer) for layer in ("raw", "staging", "final"))
     staged = ordered_staging_loads(raw0, staging0, run_rows, first_col, tables.terms)
-    raw_rows = reliable_checkpoint(staged.raw)
     staged_rows = reliable_checkpoint(staged.staging)
-    final_rows = reliable_checkpoint(
-        ordered_final_loads(staging0, staged_rows, final0, first_col, run_count)
-    )
-    tables.append(spark, "raw", raw_rows)
-    tables.append(spark, "staging", staged_rows.drop("_load_run"))
-    tables.append(spark, "final", final_rows)
-    if inserted_path:
-        write_table(final_rows, inserted_path, FINAL_SCHEMA, "append", partition_column=None)
-    return run_count
+    return {
+        "quarantine": extract_quarantine(landed),
+        "raw": staged.raw,
+        "staging": staged_rows.drop("_load_run"),
+        "final": ordered_final_loads(staging0, staged_rows, final0, first_col, run_count),
+    }
+
+
+def load_landed_batch(
+    spark: SparkSession,
+    tables: LayerTables,
+    landed: DataFrame,
+    batch_date,
+    work_dir: str,
+    quarantine_path: str | None = None,
+    inserted_path: str | None = None,
+) -> None:
+    """Load one batch of landed files so that a retry repeats nothing.
+
+    The batch's rows are first written to ``work_dir``; each target is then
+    appended from there and marked done.  A retried batch reuses the written
+    rows (the tables may already hold part of them) and skips targets that
+    are marked.
+    """
+    computed = f"{work_dir}/_computed"
+    names = ["quarantine", "raw", "staging", "final"]
+    if not path_exists(spark, computed):
+        parts = compute_landed_batch(spark, tables, landed, batch_date)
+        for name in names:
+            if name in parts:
+                parts[name].write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        touch(spark, computed)
+    if not path_exists(spark, f"{work_dir}/raw"):
+        return
+    targets = [
+        ("quarantine", quarantine_path, lambda rows: write_table(rows, quarantine_path, rows.schema, "append", None)),
+        ("raw", tables.path("raw"), lambda rows: tables.append(spark, "raw", rows)),
+        ("staging", tables.path("staging"), lambda rows: tables.append(spark, "staging", rows)),
+        ("final", tables.path("final"), lambda rows: tables.append(spark, "final", rows)),
+        ("inserted", inserted_path, lambda rows: write_table(rows, inserted_path, FINAL_SCHEMA, "append", None)),
+    ]
+    for name, destination, append in targets:
+        marker = f"{work_dir}/_appended_{name}"
+        if destination is None or path_exists(spark, marker):
+            continue
+        source = "final" if name == "inserted" else name
+        append(spark.read.parquet(f"{work_dir}/{source}"))
+        touch(spark, marker)
 
 
 def incremental_landing_load(
@@ -82,14 +115,14 @@ def incremental_landing_load(
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(landing_dir)
-    done_root = f"{checkpoint_dir.rstrip('/')}/_loaded"
+    batches_root = f"{checkpoint_dir.rstrip('/')}/_batches"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        marker = f"{done_root}/epoch={epoch_id}"
-        if path_exists(spark, marker):
+        work_dir = f"{batches_root}/epoch={epoch_id}"
+        if path_exists(spark, f"{work_dir}/_done"):
             return
-        load_landed_batch(spark, tables, batch, batch_date, quarantine_path, inserted_path)
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(marker)
+        load_landed_batch(spark, tables, batch, batch_date, work_dir, quarantine_path, inserted_path)
+        touch(spark, f"{work_dir}/_done")
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -156,3 +156,41 @@ def test_windowed_volume_emits_closed_weeks_once(spark, workdir):
     assert rows[("B", dt.date(2023, 3, 5))] == 2
     assert all(k[1].weekday() == 6 for k in rows)
     assert ("A", dt.date(2023, 3, 19)) not in rows
+
+
+class FailingOnStaging(LayerTables):
+    """Tables whose staging append fails, as if the job died after raw."""
+
+    def append(self, spark, layer, rows):
+        if layer == "staging":
+            raise RuntimeError("simulated failure after the raw append")
+        super().append(spark, layer, rows)
+
+
+def test_retried_batch_appends_each_row_once(spark, workdir):
+    t1 = dt.datetime(2023, 3, 6, 8, tzinfo=UTC)
+    landed = spark.createDataFrame(
+        landed_file(1, t1, [
+            ("A", (40, 10, 10, 20, 20), "2023-02-26", "2023-03-05"),
+            ("A", (10, 40, 10, 20, 20), "2023-02-26", "2023-03-05"),
+            ("B", (20, 20, 20, 20, 20), "2023-02-26", "2023-03-05"),
+        ]),
+        LANDING_SCHEMA,
+    )
+    batch_date = dt.date(2023, 3, 7)
+
+    clean = LayerTables(f"{workdir}/clean")
+    landing_stream.load_landed_batch(spark, clean, landed, batch_date, f"{workdir}/clean_batch")
+
+    flaky = FailingOnStaging(f"{workdir}/wh")
+    try:
+        landing_stream.load_landed_batch(spark, flaky, landed, batch_date, f"{workdir}/batch")
+    except RuntimeError:
+        pass
+    retried = LayerTables(f"{workdir}/wh")
+    assert retried.read(spark, "raw").count() == 3
+    landing_stream.load_landed_batch(spark, retried, landed, batch_date, f"{workdir}/batch")
+    for layer in ("raw", "staging", "final"):
+        want = Counter(tuple(r) for r in clean.read(spark, layer).collect())
+        got = Counter(tuple(r) for r in retried.read(spark, layer).collect())
+        assert got == want, layer
