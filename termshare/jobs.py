@@ -284,6 +284,16 @@ def global_weekly_share(spark, data_dir):
     return reports.global_weekly_share(read_final(spark, data_dir))
 
 
+def rank_transition_counts(spark, data_dir):
+    """Week-to-week rank transition counts per term."""
+    return reports.rank_transition_counts(read_final(spark, data_dir))
+
+
+def term_share_trend(spark, data_dir):
+    """Least-squares weekly trend of each term's interest per region."""
+    return reports.term_share_trend(read_final(spark, data_dir))
+
+
 def top_rank_streaks(spark, data_dir):
     return reports.top_rank_streaks(read_final(spark, data_dir))
 
@@ -367,8 +377,12 @@ def computed_vs_fetched_shares(spark, data_dir):
 # ---------------------------------------------------------------- jobs that write
 
 
-def _append(spark, tables: LayerTables, layer: str, rows: DataFrame) -> DataFrame:
-    rows = reliable_checkpoint(rows)
+def _append(spark, tables: LayerTables, layer: str, rows: DataFrame, reads_target: bool = True) -> DataFrame:
+    """Append rows and return them.  Rows computed from the target table are
+    materialised first, so the append and the returned rows agree; rows
+    computed only from other inputs need no copy."""
+    if reads_target:
+        rows = reliable_checkpoint(rows)
     tables.append(spark, layer, rows)
     return rows
 
@@ -395,7 +409,7 @@ def ingest_extracts_to_raw(spark, data_dir, batch_date=None):
     rejected = landing_src.extract_quarantine(landed)
     write_table(rejected, f"{tables.root}/quarantine", rejected.schema, "append", partition_column=None)
     rows = landing_src.ingest_extracts_to_raw(landed, batch_date, tables.terms)
-    return _append(spark, tables, "raw", rows)
+    return _append(spark, tables, "raw", rows, reads_target=False)
 
 
 def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None):
@@ -407,7 +421,7 @@ def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None):
     tables = seed_warehouse(spark, data_dir, ("raw",))
     landed = landing_src.landed_rows_for_interval(read_landing(spark, data_dir), start, end, tables.terms)
     rows = landing_src.stamp_raw(landed, batch_date or as_of, tables.terms)
-    return _append(spark, tables, "raw", rows)
+    return _append(spark, tables, "raw", rows, reads_target=False)
 
 
 def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
@@ -418,7 +432,7 @@ def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
         start, end = last_completed_week(as_of)
     tables = seed_warehouse(spark, data_dir, ("raw",))
     rows = log_src.events_to_raw(read_log(spark, data_dir), start, end, batch_date or as_of)
-    return _append(spark, tables, "raw", rows)
+    return _append(spark, tables, "raw", rows, reads_target=False)
 
 
 def apply_layer_result(
@@ -432,7 +446,7 @@ def apply_layer_result(
 ) -> loads.LoadResult:
     """Materialise the raw and staging rows of a load, derive final's rows
     from the materialised staging rows, then append layer by layer."""
-    raw_rows = reliable_checkpoint(staging_result.raw)
+    raw_rows = staging_result.raw  # computed from the run's input only
     staged = reliable_checkpoint(staging_result.staging)
     final_rows = reliable_checkpoint(
         loads.ordered_final_loads(staging0, staged, final0, first_run, run_count)

@@ -173,6 +173,33 @@ def region_rank_volatility(final: DataFrame) -> DataFrame:
     )
 
 
+def rank_transition_counts(final: DataFrame) -> DataFrame:
+    """How often a term moves from one rank to another between consecutive
+    weeks, counted over all regions and weeks: the week-to-week transition
+    counts of each term's rank."""
+    v = _previous_week(final_view(final, weekly_only=True)).where(F.col("previous_rank").isNotNull())
+    return v.groupBy("search_term", "previous_rank", "rank").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def term_share_trend(final: DataFrame) -> DataFrame:
+    """Per region and term, the least-squares slope of interest against the
+    week number (interest points per week) over its weekly rows, with the
+    number of weeks and the first and last week; NULL slope with fewer than
+    two distinct weeks of non-NULL interest."""
+    v = final_view(final, weekly_only=True)
+    week = (_days("start_date") / 7).cast("double")
+    g = v.groupBy("country", "search_term").agg(
+        F.count(INTEREST).alias("weeks"),
+        F.min("start_date").alias("first_week"),
+        F.max("start_date").alias("last_week"),
+        F.regr_slope(F.col(INTEREST).cast("double"), week).alias("_slope"),
+    )
+    return g.select(
+        "country", "search_term", "weeks", "first_week", "last_week",
+        F.round("_slope", 6).alias("slope_per_week"),
+    )
+
+
 def top_rank_streaks(final: DataFrame) -> DataFrame:
     """Longest run of consecutive rank-1 weeks per region and term (gaps and
     islands: week number minus row number is constant along a run)."""
