@@ -280,10 +280,15 @@ def rank_consistency(final: DataFrame, demoted: str = DEMOTED_TERM) -> DataFrame
     distinct (term, interest) pairs of the same group."""
     pairs = final.select(*GROUP_KEY, "search_term", INTEREST).distinct()
     expected = rank_terms(pairs, GROUP_KEY, demoted=demoted, rank_column="expected_rank")
-    joined = null_safe_key_join(final, expected, list(GROUP_KEY) + ["search_term", INTEREST])
-    return joined.where(F.col("rank") != F.col("expected_rank")).select(
-        "country", "search_term", INTEREST, "start_date", "end_date", "rank", "expected_rank"
-    )
+    # Repeated rows are kept in the output; count them before the join and
+    # expand after, so many copies of one row never meet in one join task.
+    counted = final.groupBy(*final.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = null_safe_key_join(counted, expected, list(GROUP_KEY) + ["search_term", INTEREST])
+    wrong = joined.where(F.col("rank") != F.col("expected_rank"))
+    return wrong.select(
+        "country", "search_term", INTEREST, "start_date", "end_date", "rank", "expected_rank",
+        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def multi_rank_keys(final: DataFrame) -> DataFrame:
@@ -376,7 +381,8 @@ def replay_by_batch_date(raw: DataFrame, as_of=None, terms=TERMS) -> DataFrame:
 
 def ignored_corrections(raw: DataFrame, staging: DataFrame, terms=TERMS) -> DataFrame:
     latest = staging_candidates(raw, terms).withColumnRenamed(INTEREST, "latest_interest")
-    st = staging.select(*STAGING_KEY, F.col(INTEREST).alias("staging_interest"))
+    # The output is distinct, so copies collapse before the join.
+    st = staging.select(*STAGING_KEY, F.col(INTEREST).alias("staging_interest")).distinct()
     joined = st.join(latest, list(STAGING_KEY))
     diff = joined.where(~F.col("staging_interest").eqNullSafe(F.col("latest_interest")))
     return diff.select(
@@ -388,7 +394,9 @@ def rebuild_drift(raw: DataFrame, final: DataFrame, terms=TERMS) -> DataFrame:
     rebuilt = rebuild_final(raw, terms).select(
         *STAGING_KEY, F.col(INTEREST).alias("rebuilt_interest"), F.col("rank").alias("rebuilt_rank")
     )
-    stored = final.select(*STAGING_KEY, F.col(INTEREST).alias("final_interest"), F.col("rank").alias("final_rank"))
+    stored = final.select(
+        *STAGING_KEY, F.col(INTEREST).alias("final_interest"), F.col("rank").alias("final_rank")
+    ).distinct()
     joined = stored.join(rebuilt, list(STAGING_KEY))
     drift = ~F.col("final_interest").eqNullSafe(F.col("rebuilt_interest")) | (
         F.col("final_rank") != F.col("rebuilt_rank")
