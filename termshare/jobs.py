@@ -446,7 +446,7 @@ def apply_layer_result(
 ) -> loads.LoadResult:
     """Materialise the raw and staging rows of a load, derive final's rows
     from the materialised staging rows, then append layer by layer."""
-    raw_rows = staging_result.raw  # computed from the run's input only
+    raw_rows = staging_result.raw  # the run's own rows; callers fix any that read raw
     staged = reliable_checkpoint(staging_result.staging)
     final_rows = reliable_checkpoint(
         loads.ordered_final_loads(staging0, staged, final0, first_run, run_count)
@@ -546,8 +546,9 @@ def backfill(spark, tables: LayerTables, landed: DataFrame, from_date, as_of, ba
     raw = tables.read(spark, "raw")
     missing = calendar.join(raw.select("start_date", "end_date"), ["start_date", "end_date"], "left_anti")
     valid = landing_src.valid_landed_rows(landed, tables.terms)
-    rows = landing_src.stamp_raw(
-        valid.join(missing, ["start_date", "end_date"], "left_semi"), batch_date, tables.terms
+    # The weeks to load depend on raw itself, so fix the rows before raw grows.
+    rows = reliable_checkpoint(
+        landing_src.stamp_raw(valid.join(missing, ["start_date", "end_date"], "left_semi"), batch_date, tables.terms)
     )
     written = single_load(spark, tables, rows)
     return written.raw, check_report(spark, tables)
