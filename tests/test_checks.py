@@ -13,7 +13,7 @@ from termshare import jobs
 from termshare.functions.dates import parse_date_text, week_start
 from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals
-from termshare.plans import loads, reports
+from termshare.plans import loads, reports, runs
 from termshare.schemas import FINAL_SCHEMA, STAGING_SCHEMA, raw_schema
 from termshare.sources.tables import LayerTables
 from tests.conftest import data_root
@@ -87,10 +87,10 @@ def test_date_text(spark):
     texts = ["2023-1-8", "2023-02-30", " 2023-02-28", "2023-02-28", "2024-02-29", "23-02-01", "2023/02/01", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date_text("t")).collect()]
     assert got == [D(2023, 1, 8), None, None, D(2023, 2, 28), D(2024, 2, 29), None, None, None]
-    assert jobs.validate_interval_text("2023-1-8", "2023-1-15") == (D(2023, 1, 8), D(2023, 1, 15))
+    assert runs.validate_interval_text("2023-1-8", "2023-1-15") == (D(2023, 1, 8), D(2023, 1, 15))
     for bad in [("2023-02-30", "2023-03-05"), ("2023-03-05", "2023-02-26"), (" 2023-02-26", "2023-03-05")]:
         with pytest.raises(ValueError):
-            jobs.validate_interval_text(*bad)
+            runs.validate_interval_text(*bad)
 
 
 def test_week_start_is_sunday(spark):
@@ -103,7 +103,7 @@ def test_weekly_run_rejects_bad_interval_before_writing(spark, workdir):
     tables = LayerTables(workdir)
     landed = jobs.read_landing(spark, os.path.join(data_root(), "sf0.001"))
     with pytest.raises(ValueError):
-        jobs.run_interval(spark, tables, landed, "2023-02-30", "2023-03-05", D(2023, 3, 6))
+        runs.run_interval(spark, tables, landed, "2023-02-30", "2023-03-05", D(2023, 3, 6))
     assert not any(tables.exists(spark, layer) for layer in ("raw", "staging", "final"))
 
 

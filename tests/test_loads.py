@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from termshare.jobs import run_loads, single_load
+from termshare.plans.runs import run_loads, single_load
 from termshare.plans import loads
 from termshare.schemas import FINAL_SCHEMA, STAGING_SCHEMA, raw_schema
 from termshare.sources.tables import LayerTables

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termshare import jobs
-from termshare.plans import loads
+from termshare.plans import loads, runs
 from termshare.sources import landing as landing_src
 from termshare.sources import requests as requests_src
 from tests.conftest import data_root
@@ -73,7 +73,7 @@ def test_requested_intervals_equal_run_by_run(spark):
     )
     first = min((r["first_requested_at"], r["first_request_id"]) for r in intervals)
     first_col = F.struct(F.lit(first[0]).alias("_req_at"), F.lit(first[1]).alias("first_request_id"))
-    jobs.run_loads(spark, check, run_rows, first_col, len(intervals))
+    runs.run_loads(spark, check, run_rows, first_col, len(intervals))
     for layer in ("raw", "staging", "final"):
         want = Counter(tuple(r) for r in tables.read(spark, layer).collect())
         got = Counter(tuple(r) for r in check.read(spark, layer).collect())
