@@ -194,3 +194,16 @@ def test_retried_batch_appends_each_row_once(spark, workdir):
         want = Counter(tuple(r) for r in clean.read(spark, layer).collect())
         got = Counter(tuple(r) for r in retried.read(spark, layer).collect())
         assert got == want, layer
+
+
+def test_windowed_volume_matches_batch_counts_for_emitted_weeks(spark):
+    from termshare import jobs
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    streamed = {(r["geo_name"], r["start_date"]): r["searches"] for r in jobs.windowed_volume_with_watermark(spark, data_dir).collect()}
+    batch = {(r["geo_name"], r["start_date"]): r["searches"] for r in jobs.search_volume_by_region_week(spark, data_dir).collect()}
+    assert streamed
+    assert all(batch.get(k) == v for k, v in streamed.items())
+    newest = max(k[1] for k in batch)
+    assert not any(k[1] == newest for k in streamed)
