@@ -28,3 +28,18 @@ def test_query_matches_sql(spark, sql_file, folder):
     query = getattr(jobs, sql_file.stem)
     cols, rows = duckdb_rows(data_dir, sql_file.read_text())
     assert_same_rows(query(spark, data_dir), cols, rows)
+
+
+TIME_ZONE_SENSITIVE = ["term_share_by_region", "late_search_arrivals", "late_landings", "backfill_missing_weeks"]
+
+
+@pytest.mark.parametrize("name", TIME_ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    sql_file = next(p for p in SQL_FILES if p.stem == name)
+    cols, rows = duckdb_rows(data_dir, sql_file.read_text())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, data_dir), cols, rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
