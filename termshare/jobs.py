@@ -531,8 +531,10 @@ def ensure_table(spark, data_dir):
 
 
 def drop_table(spark, data_dir, layer: str = "raw"):
-    """Remove one layer table if present; report whether it existed."""
-    tables = seed_warehouse(spark, data_dir)
+    """Remove one layer table if present; report whether it existed.  Only
+    that layer is copied into the scratch warehouse: the others are never
+    touched."""
+    tables = seed_warehouse(spark, data_dir, (layer,))
     existed = tables.drop(spark, layer)
     return spark.createDataFrame([(layer, existed)], "layer string, existed boolean")
 
