@@ -199,3 +199,28 @@ def test_counted_copies_rank_like_row_numbers(spark):
     counted = Counter(tuple(r) for r in rank_terms(staging, collapse_copies=True).collect())
     assert counted == plain
     assert sorted(r[5] for r in plain if r[0] == "A") == list(range(1, 1501))
+
+
+def test_corrections_replace_whole_groups_only(spark, workdir):
+    from termshare.plans import reports
+    from termshare.plans.runs import replace_groups
+
+    tables = LayerTables(workdir)
+    single_load(spark, tables, raw_df(spark, G1))
+    correction = [("Latvia", 60, 10, 10, 10, 10, *W1, D(2023, 3, 12))]
+    tables.append(spark, "raw", raw_df(spark, correction))
+    before = {layer: Counter(tuple(r) for r in tables.read(spark, layer).collect()) for layer in ("staging", "final")}
+
+    corrected = reports.corrected_groups(tables.read(spark, "raw"), tables.read(spark, "staging")).collect()
+    assert {(r["country"], r["start_date"]) for r in corrected} == {("Latvia", W1[0])}
+    fixed = spark.createDataFrame(corrected, FINAL_SCHEMA)
+    replace_groups(spark, tables, "staging", fixed.drop("rank"))
+    replace_groups(spark, tables, "final", fixed)
+
+    for layer in ("staging", "final"):
+        after = Counter(tuple(r) for r in tables.read(spark, layer).collect())
+        untouched = Counter({k: v for k, v in before[layer].items() if k[0] != "Latvia"})
+        assert Counter({k: v for k, v in after.items() if k[0] != "Latvia"}) == untouched
+    latvia = {r["search_term"]: (r["search_term_interest"], r["rank"]) for r in tables.read(spark, "final").where("country = 'Latvia'").collect()}
+    assert latvia["vpn"] == (60, 1)
+    assert reports.corrected_groups(tables.read(spark, "raw"), tables.read(spark, "staging")).count() == 0
