@@ -132,6 +132,5 @@ def late_landings(landing: DataFrame, allowed_days: int = 7) -> DataFrame:
         "landed_at",
     ).where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
     rows = rows.withColumn("days_late", F.datediff(utc_date("landed_at"), F.col("end_date")))
-    return rows.where(F.col("days_late") > int(allowed_days)).dropDuplicates(
-        ["file_id", "start_date", "end_date", "landed_at"]
-    )
+    # days_late follows from the other columns, so a plain distinct suffices.
+    return rows.where(F.col("days_late") > int(allowed_days)).distinct()
