@@ -13,7 +13,7 @@ week completed by then.
 
 Run one from the command line::
 
-    python -m termshare.jobs rank_terms /path/to/tables
+    python -m termshare rank_terms /path/to/tables
 """
 
 from __future__ import annotations
@@ -584,7 +584,7 @@ def windowed_volume_with_watermark(spark, data_dir, lateness: str = "3 days"):
 
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
-        print("usage: python -m termshare.jobs JOB DATA_DIR", file=sys.stderr)
+        print("usage: python -m termshare JOB DATA_DIR", file=sys.stderr)
         return 2
     job = globals().get(argv[1])
     if job is None or not callable(job):
