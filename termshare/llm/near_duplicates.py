@@ -25,7 +25,7 @@ from termshare.llm.tables import stored
 from termshare.llm.text import Texts, column_texts, mix, word_windows
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 48, 6
+BANDS, ROWS = 36, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 26
 #: Chance that the smallest hashes of two unrelated buckets share a register.
@@ -153,21 +153,51 @@ def _linked(percent: int):
     return run
 
 
-def _apart(threshold: float):
-    """Likely pairs of each block whose documents are in different components."""
-
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, component = (rows.column(k).to_numpy() for k in ("id", "component"))
-        side = rows.column("side").to_numpy()
-        registers = _matrix(rows.column("registers").combine_chunks())
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        for i in left:
-            others = right[(component[right] != component[i]) & ((side[i] == 0) | (ids[right] > ids[i]))]
-            if others.size:
-                about, error = estimated_similarity(registers[i][None, :], registers[others])
-                found = ids[others[about >= threshold - 5 * error]]
-                if found.size:
-                    yield pa.record_batch([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], names=["a", "b"])
+def _similar(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of which sets reach the similarity, from the exact sizes of all
+    intersections: a product of the 0/1 table of sets by shared shingles."""
+    rows = first.size - 1
+    row = np.repeat(np.arange(rows), np.diff(first))
+    order = np.argsort(values, kind="stable")
+    row, ranked = row[order], values[order]
+    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    row, column = row[shared], column[shared]
+    if column.size:
+        column = np.cumsum(np.concatenate(([0], column[1:] != column[:-1])))
+    common = np.zeros((rows, rows), np.float32)
+    for low in range(0, int(column[-1]) + 1 if column.size else 0, 2048):
+        at, to = np.searchsorted(column, (low, low + 2048))
+        table = np.zeros((rows, min(2048, int(column[to - 1]) + 1 - low)), np.float32)
+        table[row[at:to], column[at:to] - low] = 1
+        common += table @ table.T
+    size = np.diff(first).astype(np.float64)
+    return 100 * common >= percent * (size[:, None] + size[None, :] - common)
+
+
+def _apart(percent: int):
+    """Links between the components of each block, at most one less than it has documents."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        ids, component, side = (rows.column(k).to_numpy() for k in ("id", "component", "side"))
+        sets = rows.column("shingles").combine_chunks()
+        ends = np.frombuffer(sets.buffers()[1], np.int32)[sets.offset : sets.offset + len(sets) + 1]
+        values = np.frombuffer(sets.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint64)
+        near = _similar(values, (ends - ends[0]) // 8, percent) & ((side[:, None] != side[None, :]) | (side == 2)[:, None])
+        _, label = np.unique(component, return_inverse=True)
+        found, waiting = [], np.ones(ids.size, bool)
+        for start in range(ids.size):
+            open_ = [start] if waiting[start] else []
+            waiting[start] = False
+            while open_:
+                i = open_.pop()
+                reached = np.flatnonzero(waiting & (near[i] | (label == label[i])))
+                waiting[reached] = False
+                open_ += reached.tolist()
+                found += [(ids[i], ids[j]) for j in reached if label[j] != label[i]]
+        a, b = (np.array([x[k] for x in found], np.int64) for k in (0, 1))
+        return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -177,10 +207,10 @@ def _apart(threshold: float):
             block = rows.column("block").to_numpy()
             cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1)]
             for at, to in zip(cuts, cuts[1:]):
-                yield from pairs(rows.slice(at, to - at))
+                yield links(rows.slice(at, to - at))
             held = rows.slice(cuts[-1]) if len(rows) else None
         if held is not None and len(held):
-            yield from pairs(held)
+            yield links(held)
 
     return run
 
@@ -213,37 +243,34 @@ def near_duplicates(
     copies = filled.select("id", "set_key").join(first, "set_key").where("id > first_id")
     copies = copies.select(F.col("id").alias("a"), F.col("first_id").alias("b"))
 
-    distinct = stored(
-        filled.join(first, (filled.set_key == first.set_key) & (filled.id == first.first_id), "left_semi").select("id", "registers", "bands"),
-        "distinct-sets",
-    )
-    registers = distinct.select("id", "registers")
+    firsts = first.withColumnRenamed("first_id", "id")
+    distinct = stored(filled.select("set_key", "id", "bands").join(firsts, ["set_key", "id"], "left_semi").select("id", "bands"), "distinct-sets")
     members = distinct.select("id", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1"), "bands")
-    led = members.join(shared, "band").where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    together = stored(members.join(shared, "band"), "band-members")
+    led = together.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
 
     def with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(values.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
-    def confirmed(likely: DataFrame) -> DataFrame:
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = stored(rows.join(wanted, "id").select("id", "text").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
-        return with_both(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
-
-    likely = stored(with_both(led, registers, "registers").mapInArrow(_likely(threshold), "a long, b long"), "likely-pairs")
-    links = stored(copies.unionAll(confirmed(likely)), "links")
+    likely = stored(with_both(led, sketches, "registers").mapInArrow(_likely(threshold), "a long, b long"), "likely-pairs")
+    sets = stored(
+        rows.join(together.select("id").distinct(), "id").select("id", "text").mapInArrow(_sets(words), "id long, shingles binary"),
+        "sets",
+    )
+    links = stored(copies.unionAll(with_both(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")), "links")
     components = connected_components(links)
 
     # What the leaders leave apart: bands whose members are in several components.
-    placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    mixed = mixed.where("low < high and size > 2").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = together.join(components.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("band", "size", "id", F.coalesce("component", "id").alias("component")).where("size > 2")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = (
-        placed.join(mixed, "band")
-        .withColumn("own", mine)
+        placed.join(mixed.select("band"), "band")
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
@@ -251,13 +278,11 @@ def near_duplicates(
             "id",
             "component",
         )
-        .join(registers, "id")
-        .select("block", "side", "id", "component", "registers")
+        .join(sets, "id")
     )
-    found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_apart(threshold), "a long, b long").distinct()
-    rest = stored(found.join(likely, ["a", "b"], "left_anti"), "likely-pairs")
+    rest = stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_apart(percent), "a long, b long"), "links")
     if not rest.isEmpty():
-        components = connected_components(links.unionAll(confirmed(rest)))
+        components = connected_components(links.unionAll(rest))
 
     return (
         sketches.select(F.col("id"), "n_shingles")
