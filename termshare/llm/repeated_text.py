@@ -124,16 +124,6 @@ def _common(rows: np.ndarray, sizes: np.ndarray, group: np.ndarray) -> np.ndarra
     return np.concatenate(([-1], np.where(group[1:] == group[:-1], shared, -1)))
 
 
-def _spans(repeats: np.ndarray, length: int) -> list[list[int]]:
-    """For each row of (context, bytes before the anchor), the stretches that
-    repeated strings cover, as begin and end relative to the anchor."""
-    edges = np.diff(np.pad(repeats, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-    found = [[] for _ in repeats]
-    for (row, low), (_, high) in zip(np.argwhere(edges == 1), np.argwhere(edges == -1)):
-        found[row] += [1 - int(high), length - int(low)]
-    return found
-
-
 def induced(group: np.ndarray, before: pa.ChunkedArray, after: pa.ChunkedArray, copies: np.ndarray, length: int) -> np.ndarray:
     """Whether each string repeats: a row for each context, a column for each
     number of bytes before the anchor.  Contexts are in order of their group
@@ -164,7 +154,11 @@ def induced(group: np.ndarray, before: pa.ChunkedArray, after: pa.ChunkedArray,
 def _induce(length: int):
     def spans(rows: pa.Table) -> pa.RecordBatch:
         repeats = induced(rows["anchor"].to_numpy(), rows["before"], rows["after"], rows["copies"].to_numpy(), length)
-        return pa.record_batch([rows["context"].combine_chunks(), pa.array(_spans(repeats, length), pa.list_(pa.int32()))], names=["context", "spans"])
+        # All these strings hold the anchor's run, so together they cover one stretch.
+        begin = 1 - repeats.shape[1] + repeats[:, ::-1].argmax(axis=1)
+        end = length - repeats.argmax(axis=1)
+        found = pa.record_batch([rows["context"].combine_chunks(), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], names=["context", "begin", "end"])
+        return found.filter(pa.array(repeats.any(axis=1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -214,9 +208,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in zip(batch.column(1), batch.column(2)):
             data = text.as_buffer()
             edges = np.zeros(data.size + 1, np.int64)
-            ends = spans.values.to_numpy().reshape(-1, 2)
-            np.add.at(edges, ends[:, 0], 1)
-            np.add.at(edges, ends[:, 1], -1)
+            np.add.at(edges, spans.values.field(0).to_numpy(), 1)
+            np.add.at(edges, spans.values.field(1).to_numpy(), -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (gone.size and gone[0]))
@@ -230,9 +223,9 @@ def repeated_spans(documents: DataFrame, text_column: str = "text", length: int
     """Stretches of each distinct text that strings of ``length`` bytes cover
     which also start elsewhere in the corpus, the same text included.
 
-    Returns ``text_key`` (xxhash64 of the text) and ``spans``, begins and ends
-    in bytes, one after the other and possibly overlapping.  Texts without
-    any have no row.
+    Returns ``text_key`` (xxhash64 of the text) and ``spans``, a list of
+    ``begin`` and ``end`` in bytes that may overlap.  Texts without any have
+    no row.
     """
     texts = documents.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).cast("string").alias("text")).where(F.octet_length("text") >= length)
     copies = stored(texts.groupBy("text_key").agg(F.count("*").alias("texts")), "text-copies")
@@ -240,7 +233,7 @@ def repeated_spans(documents: DataFrame, text_column: str = "text", length: int
     # Copies of a text have the same anchors, so they are counted and not listed.
     found = stored(found.groupBy("text_key", "place", "left", "right", "anchor", "context").agg(F.count("*").alias("copies")), "anchors")
 
-    seen = found.groupBy("anchor").agg(F.sum("copies").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"), F.count("*").alias("size"))
+    seen = found.groupBy("anchor").agg(F.sum("copies").alias("times"), F.min("context").alias("low"), F.max("context").alias("high"), F.approx_count_distinct("context").alias("size"))
     seen = stored(seen.where("times > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed"), (F.col("size") > most_contexts).alias("hot")), "repeated-anchors")
     places = found.join(seen, "anchor")
 
@@ -256,18 +249,18 @@ def repeated_spans(documents: DataFrame, text_column: str = "text", length: int
     kinds = "anchor long, context long, copies long, hot boolean, before binary, after binary"
     contexts = stored(one_each.mapInArrow(_contexts(length), kinds).dropDuplicates(["context"]), "contexts")
     sorted_ = contexts.where("not hot").repartition("anchor").sortWithinPartitions("anchor", "after")
-    spans = sorted_.select("anchor", "context", "copies", "before", "after").mapInArrow(_induce(length), "context long, spans array<int>")
+    spans = sorted_.select("anchor", "context", "copies", "before", "after").mapInArrow(_induce(length), "context long, begin int, end int")
 
     strings = contexts.where("hot").select("anchor", "context", "copies", "before", "after").mapInArrow(_strings(length), "context long, copies long, begin int, string long")
     strings = stored(strings, "strings")
     again = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1")
-    counted = strings.join(again, "string").groupBy("context").agg(F.flatten(F.collect_list(F.array(F.col("begin"), F.col("begin") + length))).alias("spans"))
-    spans = stored(spans.where("size(spans) > 0").unionAll(counted), "context-spans")
+    counted = strings.join(again, "string").groupBy("context").agg(F.min("begin").alias("begin"), (F.max("begin") + length).alias("end"))
+    spans = stored(spans.unionAll(counted), "context-spans")
 
-    alone = places.where("not mixed and left + right >= {0}".format(length)).select("text_key", "place", F.array(-F.col("left"), F.col("right")).alias("spans"))
-    placed = alone.unionAll(places.where("mixed").join(spans, "context").select("text_key", "place", "spans"))
-    moved = placed.select("text_key", F.transform("spans", lambda x: x + F.col("place")).alias("spans"))
-    return moved.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    alone = places.where("not mixed and left + right >= {0}".format(length)).select("text_key", "place", (-F.col("left")).alias("begin"), F.col("right").alias("end"))
+    placed = alone.unionAll(places.where("mixed").join(spans, "context").select("text_key", "place", "begin", "end"))
+    stretch = F.struct((F.col("place") + F.col("begin")).alias("begin"), (F.col("place") + F.col("end")).alias("end"))
+    return placed.groupBy("text_key").agg(F.collect_list(stretch).alias("spans"))
 
 
 def without_repeated_text(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400) -> DataFrame:
