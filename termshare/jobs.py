@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a Spark session and a folder holding the input
 tables as ``<name>.parquet`` and returns its result as a DataFrame.
 
-Read-only reports work on the tables directly.  Jobs that write first copy
-the layers they write into a fresh warehouse under the shared folder
-(``spark.checkpoint.dir``), read the other layers in place, and return the
-rows they wrote, so the input folder is never modified.
+Read-only reports work on the tables directly.  Jobs that add rows write
+them under the shared folder (``spark.checkpoint.dir``) and read the given
+layers in place; jobs that replace or remove rows first copy the layers they
+change.  Both return the rows they wrote, and never modify the input folder.
 
 Parameters a job needs and the caller does not give default to values
 derived from the data: the as-of day of a landing run is the UTC day of the
@@ -14,11 +14,14 @@ week completed by then.
 Run one from the command line::
 
     python -m termshare rank_terms /path/to/tables
+    python -m termshare weekly_run /path/to/tables --start 2023-03-19 --end 2023-03-26
 """
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +33,7 @@ from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
 from termshare.plans import loads, reports
-from termshare.plans.runs import backfill, replace_groups, run_interval, run_loads
+from termshare.plans.runs import backfill, replace_groups, run_interval, run_loads, validate_interval_text
 from termshare.schemas import (
     FINAL_SCHEMA,
     GROUP_KEY,
@@ -57,6 +60,12 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _stream_path(data_dir: str, name: str) -> str:
+    """A pattern for the table's path: a file stream takes a pattern whether it
+    matches one file or a folder of part files, but no plain file path."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     schema = layer_schema(layer)
     return spark.read.schema(schema).parquet(_path(data_dir, LAYER_TABLES[layer]))
@@ -86,8 +95,15 @@ def read_requests(spark, data_dir):
     return spark.read.schema(RUN_REQUESTS_SCHEMA).parquet(_path(data_dir, "run_requests"))
 
 
+def warehouse(spark: SparkSession, data_dir: str) -> LayerTables:
+    """A fresh warehouse whose layers are the given tables, read in place, plus
+    what a job appends under the shared folder."""
+    return LayerTables(new_work_dir(spark, "warehouse"), given={layer: _path(data_dir, name) for layer, name in LAYER_TABLES.items()})
+
+
 def seed_warehouse(spark: SparkSession, data_dir: str, layers=LAYERS) -> LayerTables:
-    """A fresh warehouse under the shared folder holding copies of ``layers``."""
+    """A fresh warehouse under the shared folder holding copies of ``layers``,
+    for jobs that replace or remove rows."""
     tables = LayerTables(new_work_dir(spark, "warehouse"))
     for layer in layers:
         write_table(read_layer(spark, data_dir, layer), tables.path(layer), tables.schema(layer), "overwrite")
@@ -108,6 +124,14 @@ def last_completed_week(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return end - dt.timedelta(days=7), end
 
 
+def _interval(start, end, as_of):
+    """The interval asked for, or the last completed week by the day that
+    ``as_of()`` returns; one bound alone is an error."""
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    return last_completed_week(as_of()) if start is None else (start, end)
+
+
 def log_as_of(spark: SparkSession, data_dir: str) -> dt.date:
     return read_log(spark, data_dir).agg(F.max(utc_date("searched_at"))).first()[0]
 
@@ -333,8 +357,7 @@ def late_landings(spark, data_dir, allowed_days: int = 7):
 def scan_interest_extract(spark, data_dir, start=None, end=None, terms=None):
     """Landed rows of one interval (default: the last week completed as of
     the newest landing) for a term list."""
-    if start is None or end is None:
-        start, end = last_completed_week(landing_as_of(spark, data_dir))
+    start, end = _interval(start, end, lambda: landing_as_of(spark, data_dir))
     from termshare.schemas import TERMS
 
     return landing_src.scan_interest_extract(read_landing(spark, data_dir), start, end, terms or TERMS)
@@ -390,14 +413,14 @@ def _append(spark, tables: LayerTables, layer: str, rows: DataFrame, reads_targe
 
 def load_staging(spark, data_dir):
     """Insert unseen keys of the newest raw fetches into staging."""
-    tables = seed_warehouse(spark, data_dir, ("staging",))
+    tables = warehouse(spark, data_dir)
     rows = loads.load_staging(read_raw(spark, data_dir), tables.read(spark, "staging"))
     return _append(spark, tables, "staging", rows)
 
 
 def load_final(spark, data_dir):
     """Rank staging and insert unseen keys into final."""
-    tables = seed_warehouse(spark, data_dir, ("final",))
+    tables = warehouse(spark, data_dir)
     rows = loads.load_final(read_staging(spark, data_dir), tables.read(spark, "final"))
     return _append(spark, tables, "final", rows)
 
@@ -405,7 +428,7 @@ def load_final(spark, data_dir):
 def ingest_extracts_to_raw(spark, data_dir, batch_date=None):
     """Append every valid landed row to raw; invalid rows go to quarantine."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = seed_warehouse(spark, data_dir, ("raw",))
+    tables = warehouse(spark, data_dir)
     landed = read_landing(spark, data_dir)
     rejected = landing_src.extract_quarantine(landed)
     write_table(rejected, f"{tables.root}/quarantine", rejected.schema, "append", partition_column=None)
@@ -417,9 +440,8 @@ def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None):
     """The scheduled extract step: append one interval's valid landed rows
     (default: the week just completed as of the newest landing) to raw."""
     as_of = landing_as_of(spark, data_dir)
-    if start is None or end is None:
-        start, end = last_completed_week(as_of)
-    tables = seed_warehouse(spark, data_dir, ("raw",))
+    start, end = _interval(start, end, lambda: as_of)
+    tables = warehouse(spark, data_dir)
     landed = landing_src.landed_rows_for_interval(read_landing(spark, data_dir), start, end, tables.terms)
     rows = landing_src.stamp_raw(landed, batch_date or as_of, tables.terms)
     return _append(spark, tables, "raw", rows, reads_target=False)
@@ -429,43 +451,27 @@ def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
     """Append one fetch computed from the search log (default: the last
     week completed by the newest search, stamped with that day)."""
     as_of = log_as_of(spark, data_dir)
-    if start is None or end is None:
-        start, end = last_completed_week(as_of)
-    tables = seed_warehouse(spark, data_dir, ("raw",))
+    start, end = _interval(start, end, lambda: as_of)
+    tables = warehouse(spark, data_dir)
     rows = log_src.events_to_raw(read_log(spark, data_dir), start, end, batch_date or as_of)
     return _append(spark, tables, "raw", rows, reads_target=False)
 
 
-
-
-
-
-
-
-
-
-
-
-
-
 def weekly_run(spark, data_dir, start: str | None = None, end: str | None = None, batch_date=None):
     """The scheduled weekly run (default: the week just completed as of the
     newest landing), returning the three duplicate checks."""
     as_of = landing_as_of(spark, data_dir)
-    if start is None or end is None:
-        s, e = last_completed_week(as_of)
-        start, end = s.isoformat(), e.isoformat()
-    tables = seed_warehouse(spark, data_dir)
+    start, end = map(str, _interval(start, end, lambda: as_of))
+    validate_interval_text(start, end)
+    tables = warehouse(spark, data_dir)
     return run_interval(spark, tables, read_landing(spark, data_dir), start, end, batch_date or as_of)
 
 
-
-
 def backfill_missing_weeks(spark, data_dir, from_date="2020-01-01", as_of=None, batch_date=None):
     """Load the weeks raw lacks from landed extracts; returns the appended raw rows."""
     landed_as_of = landing_as_of(spark, data_dir)
     as_of = as_of or landed_as_of
-    tables = seed_warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir)
     rows, report = backfill(spark, tables, read_landing(spark, data_dir), from_date, as_of, batch_date or landed_as_of)
     report.write.mode("append").parquet(f"{tables.root}/check_reports")
     return rows
@@ -475,10 +481,11 @@ def run_requested_intervals(spark, data_dir, batch_date=None):
     """One run per distinct valid requested interval, in request order;
     returns the raw rows each run appended."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = seed_warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir)
     intervals = reliable_checkpoint(requests_src.requested_intervals(read_requests(spark, data_dir)))
     order = F.struct("_req_at", "first_request_id")
-    runs = intervals.select("start_date", "end_date", "first_request_id", F.col("first_requested_at").alias("_req_at"))
+    requested = F.unix_micros("first_requested_at").alias("_req_at")
+    runs = intervals.select("start_date", "end_date", "first_request_id", requested)
     summary = runs.agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).first()
     first, run_count = summary["first"], summary["n"]
     valid = landing_src.valid_landed_rows(read_landing(spark, data_dir), tables.terms)
@@ -488,7 +495,7 @@ def run_requested_intervals(spark, data_dir, batch_date=None):
     first_col = None
     if first is not None:
         first_col = F.struct(
-            F.lit(first["_req_at"]).alias("_req_at"),
+            F.lit(first["_req_at"]).cast("long").alias("_req_at"),
             F.lit(first["first_request_id"]).alias("first_request_id"),
         )
     written = run_loads(spark, tables, run_rows, first_col, run_count)
@@ -507,22 +514,22 @@ def rebuild_layers_from_raw(spark, data_dir):
     return rebuilt
 
 
-
-
 def apply_corrections_upsert(spark, data_dir):
     """Replace the staging and final groups whose newest raw fetch differs."""
     tables = seed_warehouse(spark, data_dir, ("staging", "final"))
     corrected = reliable_checkpoint(
         reports.corrected_groups(read_raw(spark, data_dir), tables.read(spark, "staging"), tables.terms)
     )
-    replace_groups(spark, tables, "staging", corrected.select(*STAGING_SCHEMA.fieldNames()))
+    # Staging decides what needs correcting, so it goes last: a run that stops
+    # in between finds the same groups again.
     replace_groups(spark, tables, "final", corrected)
+    replace_groups(spark, tables, "staging", corrected.select(*STAGING_SCHEMA.fieldNames()))
     return corrected
 
 
 def ensure_table(spark, data_dir):
     """Create absent layer tables; report which were created and their rows."""
-    tables = seed_warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir)
     rows = []
     for layer in LAYERS:
         created = tables.ensure(spark, layer)
@@ -543,11 +550,10 @@ def incremental_landing_load(spark, data_dir, batch_date=None):
     """Stream landed files not yet processed through raw, staging and final;
     returns the rows inserted into final."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = seed_warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir)
     inserted = f"{tables.root}/final_inserted"
     landing_stream.incremental_landing_load(
-        spark, tables, data_dir, f"{tables.root}/_landing_checkpoint", batch_date,
-        file_glob="extract_landing.parquet",
+        spark, tables, _stream_path(data_dir, "extract_landing"), f"{tables.root}/_landing_checkpoint", batch_date,
         quarantine_path=f"{tables.root}/quarantine",
         inserted_path=inserted,
     )
@@ -560,7 +566,7 @@ def stream_search_dedup(spark, data_dir):
     """Stream the search log, writing each search once; returns the output."""
     root = new_work_dir(spark, "search-dedup")
     out = f"{root}/searches"
-    search_stream.stream_search_dedup(spark, data_dir, out, f"{root}/_checkpoint", "search_log.parquet")
+    search_stream.stream_search_dedup(spark, _stream_path(data_dir, "search_log"), out, f"{root}/_checkpoint")
     return spark.read.schema(SEARCH_LOG_SCHEMA).parquet(out)
 
 
@@ -568,7 +574,7 @@ def stream_term_share_weekly(spark, data_dir):
     """Stream the search log into weekly term shares; returns the result table."""
     root = new_work_dir(spark, "share-stream")
     out = f"{root}/shares"
-    search_stream.stream_term_share_weekly(spark, data_dir, out, f"{root}/_checkpoint", "search_log.parquet")
+    search_stream.stream_term_share_weekly(spark, _stream_path(data_dir, "search_log"), out, f"{root}/_checkpoint")
     return read_table(spark, out, search_stream._share_schema())
 
 
@@ -577,22 +583,29 @@ def windowed_volume_with_watermark(spark, data_dir, lateness: str = "3 days"):
     root = new_work_dir(spark, "volume-stream")
     out = f"{root}/volume"
     search_stream.windowed_volume_with_watermark(
-        spark, data_dir, out, f"{root}/_checkpoint", lateness, "search_log.parquet"
+        spark, _stream_path(data_dir, "search_log"), out, f"{root}/_checkpoint", lateness
     )
     return spark.read.schema("geo_name string, start_date date, end_date date, searches long").parquet(out)
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3:
-        print("usage: python -m termshare JOB DATA_DIR", file=sys.stderr)
-        return 2
-    job = globals().get(argv[1])
-    if job is None or not callable(job):
-        print(f"unknown job {argv[1]!r}", file=sys.stderr)
-        return 2
-    spark = SparkSession.builder.appName(f"termshare-{argv[1]}").getOrCreate()
-    job(spark, argv[2]).show(50, truncate=False)
-    return 0
+    """Run one job and show its result; 1 if it returns a check that failed."""
+    parser = argparse.ArgumentParser(prog="python -m termshare")
+    parser.add_argument("job")
+    parser.add_argument("data_dir")
+    parser.add_argument("--start", help="first day of the interval, for jobs that take one")
+    parser.add_argument("--end", help="last day of the interval")
+    args = parser.parse_args(argv[1:])
+    job = globals().get(args.job)
+    if args.job.startswith("_") or not inspect.isfunction(job) or [*inspect.signature(job).parameters][:2] != ["spark", "data_dir"]:
+        parser.error(f"unknown job {args.job!r}")
+    dates = {k: v for k, v in (("start", args.start), ("end", args.end)) if v is not None}
+    if not dates.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no dates")
+    spark = SparkSession.builder.appName(f"termshare-{args.job}").getOrCreate()
+    result = job(spark, args.data_dir, **dates)
+    result.show(50, truncate=False)
+    return int("passed" in result.columns and not result.where("not passed").isEmpty())
 
 
 if __name__ == "__main__":

@@ -21,6 +21,7 @@ from termshare.operators.rank import rank_terms
 from termshare.operators.reshape import to_staging_rows
 from termshare.plans.loads import rebuild_final, staging_candidates
 from termshare.schemas import DEMOTED_TERM, GROUP_KEY, RAW_KEY, STAGING_KEY, TERMS
+from termshare.session import reliable_checkpoint
 
 INTEREST = "search_term_interest"
 
@@ -143,12 +144,10 @@ def moving_average_share(final: DataFrame, weeks: int = 4) -> DataFrame:
 
 
 def _previous_week(v: DataFrame) -> DataFrame:
-    w = Window.partitionBy("country", "search_term").orderBy("start_date")
-    prev_start = F.lag("start_date").over(w)
-    prev_rank = F.lag("rank").over(w)
-    return v.withColumn(
-        "previous_rank", F.when(F.datediff("start_date", prev_start) == 7, prev_rank)
-    )
+    """Add the rank held in the interval that starts seven days earlier,
+    whatever other intervals start in between."""
+    w = Window.partitionBy("country", "search_term").orderBy(_days("start_date")).rangeBetween(-7, -7)
+    return v.withColumn("previous_rank", F.max("rank").over(w))
 
 
 def weekly_rank_changes(final: DataFrame) -> DataFrame:
@@ -454,7 +453,7 @@ def corrected_groups(raw: DataFrame, staging: DataFrame, terms=TERMS) -> DataFra
     """Rebuilt rows of the groups whose staged (term, interest) multiset
     differs from the newest raw fetch.  Exact: the two multisets are compared
     by counting each (term, interest) pair on both sides."""
-    rebuilt = rebuild_final(raw, terms)
+    rebuilt = reliable_checkpoint(rebuild_final(raw, terms))  # used four times below
     g = list(GROUP_KEY)
     pair = g + ["search_term", INTEREST]
     s_counts = staging.where(F.col("country").isNotNull()).groupBy(*pair).agg(F.count(F.lit(1)).alias("_s"))

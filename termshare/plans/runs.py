@@ -99,18 +99,16 @@ def run_interval(
     start: str,
     end: str,
     batch_date,
-    only_this_interval: bool = False,
 ) -> DataFrame:
     """One run: ingest the interval's landed rows, load staging and final,
     then report the duplicate checks (which undo nothing).
 
-    By default the loads read whole tables, so keys still pending from
-    other weeks load too.  ``only_this_interval`` restricts them to the
-    interval's start date, reading one date partition per layer.
+    The loads read whole tables, so keys still pending from other weeks load
+    too.
     """
     s, e = validate_interval_text(start, end)
     rows = landing_src.stamp_raw(landing_src.landed_rows_for_interval(landed, s, e, tables.terms), batch_date, tables.terms)
-    single_load(spark, tables, rows, (s, s) if only_this_interval else None)
+    single_load(spark, tables, rows)
     return check_report(spark, tables)
 
 

@@ -62,15 +62,21 @@ STAGING_SCHEMA = StructType(
 
 FINAL_SCHEMA = StructType(STAGING_SCHEMA.fields + [StructField("rank", LongType())])
 
-LANDING_SCHEMA = StructType(
-    [StructField("file_id", LongType()), StructField("geoName", StringType())]
-    + wide_fields()
-    + [
-        StructField("start_date", StringType()),
-        StructField("end_date", StringType()),
-        StructField("landed_at", TimestampType()),
-    ]
-)
+
+def landing_schema(terms=TERMS) -> StructType:
+    """Landed extract files: the requested interval as text, one column per term."""
+    return StructType(
+        [StructField("file_id", LongType()), StructField("geoName", StringType())]
+        + wide_fields(terms)
+        + [
+            StructField("start_date", StringType()),
+            StructField("end_date", StringType()),
+            StructField("landed_at", TimestampType()),
+        ]
+    )
+
+
+LANDING_SCHEMA = landing_schema()
 
 SEARCH_LOG_SCHEMA = StructType(
     [

@@ -66,7 +66,8 @@ def events_to_raw(log: DataFrame, start, end, batch_date, terms=TERMS) -> DataFr
     """One raw fetch computed from the log: shares per region over the days
     ``start <= day < end``, stamped with the interval and ``batch_date``."""
     s, e, b = (F.lit(v).cast("date") for v in (start, end, batch_date))
-    c = counted_searches(log.where(utc_date("searched_at").between(s, F.date_sub(e, 1))), terms)
+    first, last = (F.timestamp_seconds(F.unix_date(d).cast("long") * 86400) for d in (s, e))
+    c = counted_searches(log.where((F.col("searched_at") >= first) & (F.col("searched_at") < last)), terms)
     shares = shares_from_counts(term_counts(c, ["geoName"], terms), ["geoName"], terms)
     return shares.select(
         "geoName", *terms, s.alias("start_date"), e.alias("end_date"), b.alias("batch_date")

@@ -10,7 +10,9 @@ object store.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +71,37 @@ def write_table(
     w.parquet(path)
 
 
+def publish(spark: SparkSession, prepared: str, table: str) -> None:
+    """Move the data files of a prepared table into ``table``.
+
+    Each file keeps its name and moves in one step, so publishing again after
+    a stop moves only what is still there: no row is added twice.
+    """
+    fs, source = _fs_path(spark, prepared)
+    _, target = _fs_path(spark, table)
+    root = fs.makeQualified(source).toUri()
+    files = fs.listFiles(source, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        moved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, root.relativize(path.toUri()).getPath())
+        fs.mkdirs(moved.getParent())
+        if not fs.rename(path, moved):
+            raise OSError(f"could not move {path} to {moved}")
+
+
 @dataclass(frozen=True)
 class LayerTables:
-    """Locations of the raw, staging and final tables under one root."""
+    """Locations of the raw, staging and final tables under one root.
+
+    ``given`` names Parquet tables of layers that are read in place and never
+    written: such a layer holds their rows and those appended under ``root``.
+    """
 
     root: str
     terms: tuple[str, ...] = TERMS
+    given: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -85,13 +112,15 @@ class LayerTables:
         return layer_schema(layer, self.terms)
 
     def exists(self, spark: SparkSession, layer: str) -> bool:
-        return path_exists(spark, self.path(layer))
+        return layer in self.given or path_exists(spark, self.path(layer))
 
     def read(self, spark: SparkSession, layer: str) -> DataFrame:
         """The table's rows; an absent table reads as empty."""
-        if not self.exists(spark, layer):
-            return spark.createDataFrame([], self.schema(layer))
-        return read_table(spark, self.path(layer), self.schema(layer))
+        schema = self.schema(layer)
+        parts = [spark.read.schema(schema).parquet(self.given[layer])] if layer in self.given else []
+        if path_exists(spark, self.path(layer)):
+            parts.append(read_table(spark, self.path(layer), schema))
+        return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
     def ensure(self, spark: SparkSession, layer: str) -> bool:
         """Create the table empty if absent; return whether it was created."""
@@ -108,28 +137,18 @@ class LayerTables:
     def overwrite(self, spark: SparkSession, layer: str, rows: DataFrame) -> None:
         """Replace the table's contents.  ``rows`` must not be a lazy plan
         over the same table; materialise it first."""
+        self._check_own(layer)
         write_table(rows, self.path(layer), self.schema(layer), "overwrite")
 
+    def _check_own(self, layer: str) -> None:
+        if layer in self.given:
+            raise ValueError(f"the {layer} table is read in place and can only be added to")
+
     def drop(self, spark: SparkSession, layer: str) -> bool:
         """Remove the table and its files; return whether it existed."""
+        self._check_own(layer)
         if not self.exists(spark, layer):
             return False
         remove_path(spark, self.path(layer))
         return True
 
-
-def scan_table(spark: SparkSession, tables: LayerTables, layer: str) -> DataFrame:
-    """A whole layer, read by its configured location."""
-    return tables.read(spark, layer)
-
-
-def append_raw(spark: SparkSession, tables: LayerTables, rows: DataFrame) -> None:
-    """Append raw rows with no key check: raw keeps every fetch, so appending
-    the same rows twice stores them twice."""
-    tables.append(spark, "raw", rows)
-
-
-def insert_select(spark: SparkSession, tables: LayerTables, layer: str, query: DataFrame) -> None:
-    """Append a query's rows to a layer, matching columns by name and casting
-    to the layer's declared types (never by position)."""
-    tables.append(spark, layer, query)

@@ -9,11 +9,11 @@ has landed since the last one and then stops.  Each micro-batch:
    so the earliest-landed version of a new key wins, plus the invalid rows
    with their reason;
 2. writes those rows to a folder of the batch under the checkpoint;
-3. appends them to the quarantine table and the layers, marking each
-   target done, then marks the batch done.
+3. moves the written files into the quarantine table and the layers, then
+   marks the batch done.
 
-A replayed batch reuses its written rows and skips what is marked, so a
-restart or a retry neither repeats nor skips files.  No watermark: files
+A replayed batch moves only the files that are still in its folder, so a
+stop at any point neither repeats nor skips rows.  No watermark: files
 for old weeks still load.
 """
 
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termshare.plans.loads import ORDER, ordered_final_loads, ordered_staging_loads
-from termshare.schemas import FINAL_SCHEMA, LANDING_SCHEMA
+from termshare.schemas import FINAL_SCHEMA, landing_schema
 from termshare.session import reliable_checkpoint
 from termshare.sources.landing import extract_quarantine, valid_landed_rows
-from termshare.sources.tables import LayerTables, path_exists, touch, write_table
+from termshare.sources.tables import LayerTables, path_exists, publish, read_table, touch, write_table
 
 
 def _file_order() -> F.Column:
-    return F.struct(F.col("landed_at"), F.col("file_id")).alias(ORDER)
+    # Microseconds, since local time is ambiguous in the hour that clocks repeat.
+    return F.struct(F.unix_micros("landed_at").alias("landed_us"), F.col("file_id")).alias(ORDER)
 
 
 def compute_landed_batch(spark: SparkSession, tables: LayerTables, landed: DataFrame, batch_date) -> dict:
@@ -39,14 +40,14 @@ def compute_landed_batch(spark: SparkSession, tables: LayerTables, landed: DataF
     landing order.  Empty when the batch holds no file."""
     files = landed.select("landed_at", "file_id").distinct()
     summary = files.agg(
-        F.min(F.struct("landed_at", "file_id")).alias("first"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct(F.unix_micros("landed_at").alias("landed_us"), "file_id")).alias("first"), F.count(F.lit(1)).alias("n")
     ).first()
     first, run_count = summary["first"], summary["n"]
     if first is None:
         return {}
     valid = valid_landed_rows(landed, tables.terms, keep=[_file_order()])
     run_rows = valid.withColumn("batch_date", F.lit(batch_date).cast("date"))
-    first_col = F.struct(F.lit(first["landed_at"]).alias("landed_at"), F.lit(first["file_id"]).alias("file_id"))
+    first_col = F.struct(F.lit(first["landed_us"]).cast("long").alias("landed_us"), F.lit(first["file_id"]).alias("file_id"))
     raw0, staging0, final0 = (tables.read(spark, layer) for layer in ("raw", "staging", "final"))
     staged = ordered_staging_loads(raw0, staging0, run_rows, first_col, tables.terms)
     staged_rows = reliable_checkpoint(staged.staging)
@@ -69,52 +70,42 @@ def load_landed_batch(
 ) -> None:
     """Load one batch of landed files so that a retry repeats nothing.
 
-    The batch's rows are first written to ``work_dir``; each target is then
-    appended from there and marked done.  A retried batch reuses the written
-    rows (the tables may already hold part of them) and skips targets that
-    are marked.
+    The batch's rows are first written to ``work_dir``, a folder for each
+    target, and their files then move into the targets.  A retried batch
+    reuses the written rows (the tables may already hold part of them).
     """
     computed = f"{work_dir}/_computed"
-    names = ["quarantine", "raw", "staging", "final"]
+    targets = {"quarantine": quarantine_path, "raw": tables.path("raw"), "staging": tables.path("staging"), "final": tables.path("final"), "inserted": inserted_path}
     if not path_exists(spark, computed):
         parts = compute_landed_batch(spark, tables, landed, batch_date)
-        for name in names:
-            if name in parts:
-                parts[name].write.mode("overwrite").parquet(f"{work_dir}/{name}")
+        for name, rows in parts.items():
+            if name == "quarantine":
+                write_table(rows, f"{work_dir}/{name}", rows.schema, "overwrite", None)
+            else:
+                write_table(rows, f"{work_dir}/{name}", tables.schema(name), "overwrite")
+        if parts and inserted_path:
+            write_table(read_table(spark, f"{work_dir}/final", FINAL_SCHEMA), f"{work_dir}/inserted", FINAL_SCHEMA, "overwrite", None)
         touch(spark, computed)
-    if not path_exists(spark, f"{work_dir}/raw"):
-        return
-    targets = [
-        ("quarantine", quarantine_path, lambda rows: write_table(rows, quarantine_path, rows.schema, "append", None)),
-        ("raw", tables.path("raw"), lambda rows: tables.append(spark, "raw", rows)),
-        ("staging", tables.path("staging"), lambda rows: tables.append(spark, "staging", rows)),
-        ("final", tables.path("final"), lambda rows: tables.append(spark, "final", rows)),
-        ("inserted", inserted_path, lambda rows: write_table(rows, inserted_path, FINAL_SCHEMA, "append", None)),
-    ]
-    for name, destination, append in targets:
-        marker = f"{work_dir}/_appended_{name}"
-        if destination is None or path_exists(spark, marker):
-            continue
-        source = "final" if name == "inserted" else name
-        append(spark.read.parquet(f"{work_dir}/{source}"))
-        touch(spark, marker)
+    for name, destination in targets.items():
+        if destination and path_exists(spark, f"{work_dir}/{name}"):
+            publish(spark, f"{work_dir}/{name}", destination)
 
 
 def incremental_landing_load(
     spark: SparkSession,
     tables: LayerTables,
-    landing_dir: str,
+    landing_path: str,
     checkpoint_dir: str,
     batch_date,
-    file_glob: str | None = None,
     quarantine_path: str | None = None,
     inserted_path: str | None = None,
 ) -> None:
-    """Process every landed file not yet processed, then stop."""
-    reader = spark.readStream.schema(LANDING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(landing_dir)
+    """Process every landed file not yet processed, then stop.
+
+    ``landing_path`` is a folder of files, or a pattern that matches one file
+    or a folder of part files.
+    """
+    stream = spark.readStream.schema(landing_schema(tables.terms)).parquet(landing_path)
     batches_root = f"{checkpoint_dir.rstrip('/')}/_batches"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:

@@ -22,15 +22,14 @@ from termshare.sources.search_log import shares_from_counts
 from termshare.sources.tables import path_exists, read_table
 
 
-def read_search_stream(spark: SparkSession, log_dir: str, file_glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SEARCH_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(log_dir)
+def read_search_stream(spark: SparkSession, log_path: str) -> DataFrame:
+    """Stream the log from a folder of files, or from a pattern that matches
+    one file or a folder of part files."""
+    return spark.readStream.schema(SEARCH_LOG_SCHEMA).parquet(log_path)
 
 
 def stream_search_dedup(
-    spark: SparkSession, log_dir: str, output_path: str, checkpoint_dir: str, file_glob: str | None = None
+    spark: SparkSession, log_path: str, output_path: str, checkpoint_dir: str
 ) -> None:
     """Append the first arrival of every search to ``output_path``.
 
@@ -38,7 +37,7 @@ def stream_search_dedup(
     and the dedup state lives in the checkpoint, so a restart writes no
     search twice.
     """
-    stream = read_search_stream(spark, log_dir, file_glob).dropDuplicates(["search_id"])
+    stream = read_search_stream(spark, log_path).dropDuplicates(["search_id"])
     q = (
         stream.writeStream.format("parquet")
         .option("path", output_path)
@@ -65,14 +64,13 @@ def _share_schema(terms=TERMS):
 
 def stream_term_share_weekly(
     spark: SparkSession,
-    log_dir: str,
+    log_path: str,
     result_path: str,
     checkpoint_dir: str,
-    file_glob: str | None = None,
     terms=TERMS,
 ) -> None:
     """Keep ``result_path`` equal to the weekly term shares of everything read."""
-    stream = read_search_stream(spark, log_dir, file_glob)
+    stream = read_search_stream(spark, log_path)
     counted = (
         stream.select(
             "search_id",
@@ -89,6 +87,14 @@ def stream_term_share_weekly(
     schema = _share_schema(terms)
 
     def merge(updated: DataFrame, epoch_id: int) -> None:
+        # The merge reads the batch several times; each read would update the state again.
+        updated = updated.persist()
+        try:
+            replace(updated)
+        finally:
+            updated.unpersist()
+
+    def replace(updated: DataFrame) -> None:
         shares = shares_from_counts(updated, ["geoName", "start_date"], terms).withColumn(
             "end_date", F.date_add("start_date", 7)
         )
@@ -123,26 +129,24 @@ def stream_term_share_weekly(
 
 def windowed_volume_with_watermark(
     spark: SparkSession,
-    log_dir: str,
+    log_path: str,
     output_path: str,
     checkpoint_dir: str,
     lateness: str = "3 days",
-    file_glob: str | None = None,
 ) -> None:
     """Searches per region and Sunday week, each week emitted once after the
     watermark (latest search time minus ``lateness``) passes its end.
 
-    Copies of a search are dropped while their week is open.  Searches
-    arriving after their week was emitted are not counted; size
-    ``lateness`` from the late-arrival report.
+    A late search counts as long as its week is open, and copies of a search
+    count once.  Searches arriving after their week was emitted are not
+    counted; size ``lateness`` from the late-arrival report.
     """
-    stream = read_search_stream(spark, log_dir, file_glob).where(F.col("geo_name").isNotNull())
-    deduped = stream.withWatermark("searched_at", lateness).dropDuplicatesWithinWatermark(["search_id"])
+    stream = read_search_stream(spark, log_path).where(F.col("geo_name").isNotNull())
     # Tumbling seven-day windows start on Thursdays (the epoch's weekday);
     # shifting by three days makes them start on Sundays at 00:00 UTC.
-    weekly = deduped.groupBy(
-        "geo_name", F.window("searched_at", "7 days", "7 days", "3 days").alias("w")
-    ).agg(F.count(F.lit(1)).alias("searches"))
+    week = F.window("searched_at", "7 days", "7 days", "3 days").alias("w")
+    searches = stream.withWatermark("searched_at", lateness).groupBy("geo_name", "search_id", week).agg(F.count(F.lit(1)).alias("copies"))
+    weekly = searches.groupBy("geo_name", "w").agg(F.count(F.lit(1)).alias("searches"))
     out = weekly.select(
         "geo_name",
         utc_date(F.col("w.start")).alias("start_date"),

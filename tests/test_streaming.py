@@ -5,15 +5,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from termshare import jobs
 from termshare.schemas import FINAL_SCHEMA, LANDING_SCHEMA, SEARCH_LOG_SCHEMA
 from termshare.sources import search_log as log_src
+from termshare.sources import tables as tables_module
 from termshare.sources.tables import LayerTables, read_table
 from termshare.streaming import landing_stream, search_stream
+from tests.conftest import data_root
 
 UTC = dt.timezone.utc
 
@@ -158,48 +163,90 @@ def test_windowed_volume_emits_closed_weeks_once(spark, workdir):
     assert ("A", dt.date(2023, 3, 19)) not in rows
 
 
-class FailingOnStaging(LayerTables):
-    """Tables whose staging append fails, as if the job died after raw."""
-
-    def append(self, spark, layer, rows):
-        if layer == "staging":
-            raise RuntimeError("simulated failure after the raw append")
-        super().append(spark, layer, rows)
-
-
-def test_retried_batch_appends_each_row_once(spark, workdir):
+@pytest.mark.parametrize("stop_after", range(5))
+def test_batch_stopped_between_targets_appends_each_row_once(spark, workdir, monkeypatch, stop_after):
     t1 = dt.datetime(2023, 3, 6, 8, tzinfo=UTC)
     landed = spark.createDataFrame(
         landed_file(1, t1, [
             ("A", (40, 10, 10, 20, 20), "2023-02-26", "2023-03-05"),
             ("A", (10, 40, 10, 20, 20), "2023-02-26", "2023-03-05"),
             ("B", (20, 20, 20, 20, 20), "2023-02-26", "2023-03-05"),
+            ("B", (20, 20, 20, 20, 20), "2023-02-26", "2023-02-30"),
         ]),
         LANDING_SCHEMA,
     )
     batch_date = dt.date(2023, 3, 7)
 
-    clean = LayerTables(f"{workdir}/clean")
-    landing_stream.load_landed_batch(spark, clean, landed, batch_date, f"{workdir}/clean_batch")
+    def load(root):
+        tables = LayerTables(f"{workdir}/{root}")
+        landing_stream.load_landed_batch(
+            spark, tables, landed, batch_date, f"{workdir}/{root}_batch", f"{workdir}/{root}_bad", f"{workdir}/{root}_new"
+        )
+        found = [tables.read(spark, layer) for layer in ("raw", "staging", "final")]
+        found += [spark.read.parquet(f"{workdir}/{root}_{x}") for x in ("bad", "new")]
+        return [Counter(tuple(r) for r in rows.collect()) for rows in found]
+
+    want = load("clean")
+    assert [sum(x.values()) for x in want] == [3, 10, 10, 1, 10]
+    done = []
+
+    def publish(*args):
+        tables_module.publish(*args)
+        done.append(args)
+        if len(done) == stop_after + 1:
+            raise RuntimeError("simulated stop right after rows were added")
+
+    monkeypatch.setattr(landing_stream, "publish", publish)
+    with pytest.raises(RuntimeError):
+        load("stopped")
+    assert load("stopped") == want
+
+
+def test_stream_jobs_read_single_files_and_folders_alike(spark, workdir):
+    source = os.path.join(data_root(), "sf0.001")
+    for name in ("search_log", "extract_landing", "interest_raw", "interest_staging", "interest_final"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{workdir}/{name}.parquet")
+    for job in (jobs.stream_search_dedup, jobs.stream_term_share_weekly, jobs.windowed_volume_with_watermark, jobs.incremental_landing_load):
+        one, parts = (Counter(tuple(r) for r in job(spark, folder).collect()) for folder in (source, workdir))
+        assert one and one == parts, job.__name__
+
+
+def test_late_searches_of_an_open_week_count_once(spark, workdir):
+    logs = f"{workdir}/log"
+    write_log(spark, logs, "p1", [search(1, "A", "vpn", "2023-03-10 10:00:00"), search(2, "A", "vpn", "2023-03-11 10:00:00")])
+
+    def run():
+        search_stream.windowed_volume_with_watermark(spark, logs, f"{workdir}/out", f"{workdir}/ckpt", "1 day")
 
-    flaky = FailingOnStaging(f"{workdir}/wh")
+    run()
+    write_log(spark, logs, "p2", [search(3, "A", "vpn", "2023-03-06 10:00:00"), search(2, "A", "vpn", "2023-03-11 10:00:00")])
+    run()
+    write_log(spark, logs, "p3", [search(4, "A", "vpn", "2023-03-25 10:00:00")])
+    run()
+    run()
+    rows = spark.read.parquet(f"{workdir}/out").where("start_date = DATE'2023-03-05'").collect()
+    assert [r["searches"] for r in rows] == [3]
+
+
+def test_file_landed_in_the_repeated_autumn_hour_keeps_its_place(spark, workdir, monkeypatch):
+    rows = []
+    for file_id, hour, vpn in ((1, 5, 60), (2, 6, 11)):
+        landed = dt.datetime(2023, 11, 5, hour, 30, tzinfo=UTC)
+        rows += landed_file(file_id, landed, [("A", (vpn, 10, 10, 10, 10), "2023-10-29", "2023-11-05")])
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
     try:
-        landing_stream.load_landed_batch(spark, flaky, landed, batch_date, f"{workdir}/batch")
-    except RuntimeError:
-        pass
-    retried = LayerTables(f"{workdir}/wh")
-    assert retried.read(spark, "raw").count() == 3
-    landing_stream.load_landed_batch(spark, retried, landed, batch_date, f"{workdir}/batch")
-    for layer in ("raw", "staging", "final"):
-        want = Counter(tuple(r) for r in clean.read(spark, layer).collect())
-        got = Counter(tuple(r) for r in retried.read(spark, layer).collect())
-        assert got == want, layer
+        tables = LayerTables(f"{workdir}/wh")
+        write_landing(spark, f"{workdir}/landing", "p", rows)
+        landing_stream.incremental_landing_load(spark, tables, f"{workdir}/landing", f"{workdir}/ckpt", dt.date(2023, 11, 6))
+        staged = tables.read(spark, "staging").where("search_term = 'vpn'").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [r["search_term_interest"] for r in staged] == [60]
 
 
 def test_windowed_volume_matches_batch_counts_for_emitted_weeks(spark):
-    from termshare import jobs
-    from tests.conftest import data_root
-
     data_dir = os.path.join(data_root(), "sf0.001")
     streamed = {(r["geo_name"], r["start_date"]): r["searches"] for r in jobs.windowed_volume_with_watermark(spark, data_dir).collect()}
     batch = {(r["geo_name"], r["start_date"]): r["searches"] for r in jobs.search_volume_by_region_week(spark, data_dir).collect()}
