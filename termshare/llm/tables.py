@@ -16,7 +16,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     split when one key is hot.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
