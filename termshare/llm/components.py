@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshare.llm.tables import stored
+from termshare.llm.tables import discard, stored
 
 
 def _toward_smallest(links: DataFrame, only_smaller: bool) -> DataFrame:
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     before = digest(links)
     while before[0]:
-        links = stored(_toward_smallest(_toward_smallest(links, False), True), "links")
+        earlier, links = links, stored(_toward_smallest(_toward_smallest(links, False), True), "links")
+        discard(earlier)
         after = digest(links)
         if after == before:
             break

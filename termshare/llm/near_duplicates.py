@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termshare.llm.components import connected_components
-from termshare.llm.tables import stored
+from termshare.llm.tables import discard, stored
 from termshare.llm.text import Texts, column_texts, mix, word_windows
 
 SHINGLE_WORDS = 5
@@ -248,6 +248,7 @@ def near_duplicates(
     members = distinct.select("id", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1"), "bands")
     together = stored(members.join(shared, "band"), "band-members")
+    discard(distinct, shared)
     led = together.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
 
     def with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -256,11 +257,13 @@ def near_duplicates(
         return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
     likely = stored(with_both(led, sketches, "registers").mapInArrow(_likely(threshold), "a long, b long"), "likely-pairs")
+    counts = stored(sketches.select("id", "n_shingles"), "set-sizes")
     sets = stored(
         rows.join(together.select("id").distinct(), "id").select("id", "text").mapInArrow(_sets(words), "id long, shingles binary"),
         "sets",
     )
     links = stored(copies.unionAll(with_both(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")), "links")
+    discard(sketches, first, likely)
     components = connected_components(links)
 
     # What the leaders leave apart: bands whose members are in several components.
@@ -281,18 +284,16 @@ def near_duplicates(
         .join(sets, "id")
     )
     rest = stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_apart(percent), "a long, b long"), "links")
+    discard(together, sets)
     if not rest.isEmpty():
         components = connected_components(links.unionAll(rest))
+    discard(links, rest)
 
-    return (
-        sketches.select(F.col("id"), "n_shingles")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select(
-            F.col("id").alias(id_column),
-            "n_shingles",
-            F.coalesce("component", "id").alias("component_id"),
-            F.coalesce(F.col("component").isNull() | (F.col("component") == F.col("id")), F.lit(True)).alias("kept"),
-        )
+    return counts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        F.col("id").alias(id_column),
+        "n_shingles",
+        F.coalesce("component", "id").alias("component_id"),
+        F.coalesce(F.col("component").isNull() | (F.col("component") == F.col("id")), F.lit(True)).alias("kept"),
     )
 
 

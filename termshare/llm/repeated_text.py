@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshare.llm.tables import stored
+from termshare.llm.tables import discard, stored
 from termshare.llm.text import Texts, column_texts, mix
 
 #: Bytes of the runs whose hashes choose anchors.
@@ -228,7 +228,6 @@ def repeated_spans(documents: DataFrame, text_column: str = "text", length: int
     no row.
     """
     texts = documents.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).cast("string").alias("text")).where(F.octet_length("text") >= length)
-    copies = stored(texts.groupBy("text_key").agg(F.count("*").alias("texts")), "text-copies")
     found = texts.mapInArrow(_anchor_rows(length), "text_key long, place int, left int, right int, anchor long, context long")
     # Copies of a text have the same anchors, so they are counted and not listed.
     found = stored(found.groupBy("text_key", "place", "left", "right", "anchor", "context").agg(F.count("*").alias("copies")), "anchors")
@@ -256,6 +255,7 @@ def repeated_spans(documents: DataFrame, text_column: str = "text", length: int
     again = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1")
     counted = strings.join(again, "string").groupBy("context").agg(F.min("begin").alias("begin"), (F.max("begin") + length).alias("end"))
     spans = stored(spans.unionAll(counted), "context-spans")
+    discard(shown, contexts, strings)
 
     alone = places.where("not mixed and left + right >= {0}".format(length)).select("text_key", "place", (-F.col("left")).alias("begin"), F.col("right").alias("end"))
     placed = alone.unionAll(places.where("mixed").join(spans, "context").select("text_key", "place", "begin", "end"))

@@ -25,14 +25,16 @@ MARGIN = 1e-6
 
 
 def _evidence(model: TextModel):
+    """The last column, a text, becomes its probability of being good."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = [np.empty(0)]
-            for _, texts in column_texts(batch.column(3)):
+            for _, texts in column_texts(batch.column(batch.num_columns - 1)):
                 quality, harmless = model.probabilities(texts)
                 good.append(np.where(np.diff(texts.words[2]) > 0, quality * harmless, 0))
             own = np.clip(np.concatenate(good), MARGIN, 1 - MARGIN)
-            yield pa.record_batch([*batch.columns[:3], pa.array(own)], names=["row", "host", "path", "own"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(own)], names=[*batch.schema.names[:-1], "own"])
 
     return run
 
@@ -87,10 +89,13 @@ def site_quality(
     rows = documents.select(
         F.struct(*columns).alias("row"), host.cast("string").alias("host"), path.cast("string").alias("path"), F.col(text_column).cast("string").alias("text")
     )
-    schema = StructType([rows.schema["row"], *(StructField(x, StringType()) for x in ("host", "path")), StructField("own", DoubleType())])
-    scored = stored(rows.mapInArrow(_evidence(model), schema), "evidence")
+    site = [*(StructField(x, StringType()) for x in ("host", "path")), StructField("own", DoubleType())]
+    # Texts are judged once for the sites' rates and once for the result, as a
+    # table that keeps the evidence would hold a second copy of all documents.
+    evidence = rows.select("host", "path", "text").mapInArrow(_evidence(model), StructType(site))
+    scored = rows.mapInArrow(_evidence(model), StructType([rows.schema["row"], *site]))
 
-    paths = scored.groupBy("host", "path").agg(
+    paths = evidence.groupBy("host", "path").agg(
         F.count("*").alias("count"), F.sum("own").alias("total"), F.sum(F.col("own") * (1 - F.col("own"))).alias("spread")
     )
     paths = stored(paths, "path-counts")
