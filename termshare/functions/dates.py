@@ -17,11 +17,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_date_text(c) -> Column:
-    """True when the text names a real calendar date in the accepted form."""
-    return parse_date_text(c).isNotNull()
-
-
 def parse_date_text(c) -> Column:
     """Parse accepted date text; NULL for NULL, malformed or impossible dates.
 

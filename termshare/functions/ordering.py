@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termshare.schemas import DEMOTED_TERM, TERMS
+from termshare.schemas import DEMOTED_TERM
 
 
 def rank_order(
@@ -20,14 +20,3 @@ def rank_order(
         order.append(F.coalesce(F.col(term) == F.lit(demoted), F.lit(False)).asc())
     order.append(F.col(term).asc_nulls_last())
     return order
-
-
-def latest_row_order(version: str = "batch_date", terms=TERMS) -> list[Column]:
-    """Newest version first; ties go to the row first by the term values in
-    list order, each descending with NULL last."""
-    return [F.col(version).desc_nulls_last()] + [F.col(t).desc_nulls_last() for t in terms]
-
-
-def term_values_struct(terms=TERMS) -> Column:
-    """The term values of a wide row as one comparable struct."""
-    return F.struct(*[F.col(t) for t in terms])

@@ -31,14 +31,3 @@ def is_missing_region(c) -> Column:
     """NULL, blank, or a stringified placeholder such as ``nan``."""
     c = _col(c)
     return c.isNull() | F.trim(c).isin(list(MISSING_REGION_PLACEHOLDERS))
-
-
-def cast_string(c) -> Column:
-    """A region or label as text, whatever type it arrived as (NULL stays NULL)."""
-    return _col(c).cast("string")
-
-
-def replace_substring(c, old: str, new: str) -> Column:
-    """Replace every occurrence of a literal substring (no pattern syntax, so
-    characters such as ``|`` or ``~`` need no escaping)."""
-    return F.replace(_col(c), F.lit(old), F.lit(new))

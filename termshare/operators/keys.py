@@ -18,19 +18,6 @@ def anti_join_new_keys(candidates: DataFrame, target: DataFrame, keys=STAGING_KE
     return candidates.join(target.select(*keys), keys, "left_anti").select(*candidates.columns)
 
 
-def left_join_keys(left: DataFrame, right: DataFrame, keys=STAGING_KEY) -> DataFrame:
-    """Left outer equi-join on the key columns."""
-    return left.join(right, list(keys), "left")
-
-
-def filter_equals(rows: DataFrame, column: str, value) -> DataFrame:
-    return rows.where(F.col(column) == F.lit(value))
-
-
-def filter_is_null(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNull())
-
-
 def null_safe_key_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL; keeps the left key columns."""
     keys = list(keys)

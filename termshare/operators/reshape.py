@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,33 +39,3 @@ def project_rename(rows: DataFrame, renames: dict[str, str], constants: dict | N
     cols = [F.col(c).alias(renames.get(c, c)) for c in rows.columns]
     cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
     return rows.select(*cols)
-
-
-def stamp_batch(extract: DataFrame, start, end, batch_date) -> DataFrame:
-    """Add the interval bounds and the fetch day to an extract.
-
-    ``start``, ``end`` and ``batch_date`` are dates, date text or columns;
-    ``batch_date=None`` stamps the current date.
-    """
-    def as_date(v):
-        if v is None:
-            return F.current_date()
-        if isinstance(v, str):
-            return F.to_date(F.lit(v))
-        if hasattr(v, "isoformat"):
-            return F.lit(v)
-        return v
-
-    return extract.withColumns(
-        {
-            "geoName": F.col("geoName").cast("string"),
-            "start_date": as_date(start),
-            "end_date": as_date(end),
-            "batch_date": as_date(batch_date),
-        }
-    )
-
-
-def union_distinct(relations: list[DataFrame]) -> DataFrame:
-    """Concatenate relations by column name and drop identical rows."""
-    return reduce(lambda a, b: a.unionByName(b), relations).distinct()

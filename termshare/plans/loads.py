@@ -245,16 +245,3 @@ def ordered_loads(
     result = ordered_staging_loads(raw0, staging0, run_rows, first_run, terms)
     result.final = ordered_final_loads(staging0, result.staging, final0, first_run, run_count, demoted)
     return result
-
-
-def single_run(
-    raw0: DataFrame,
-    staging0: DataFrame,
-    final0: DataFrame,
-    appended: DataFrame,
-    terms=TERMS,
-    demoted: str = DEMOTED_TERM,
-) -> LoadResult:
-    """One run: append ``appended`` to raw, load staging, load final."""
-    rows = appended.withColumn(ORDER, F.lit(0))
-    return ordered_loads(raw0, staging0, final0, rows, 0, 1, terms, demoted)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     LongType,
     StringType,
@@ -98,14 +97,6 @@ RUN_REQUESTS_SCHEMA = StructType(
     ]
 )
 
-CHECK_REPORT_SCHEMA = StructType(
-    [
-        StructField("check", StringType()),
-        StructField("passed", BooleanType()),
-        StructField("duplicate_groups", LongType()),
-    ]
-)
-
 
 def layer_schema(layer: str, terms=TERMS) -> StructType:
     if layer == "raw":

@@ -1,16 +1,12 @@
-"""Small operators: projections, filters, joins, set operations, stamps and
-text functions."""
+"""Small operators: projections, counts and column functions."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from termshare.functions import cast_string, format_timeframe, replace_substring, share_value, term_of_query, utc_date
-from termshare.operators.keys import filter_equals, filter_is_null, left_join_keys
+from termshare.functions import format_timeframe, share_value, term_of_query, utc_date
 from termshare.operators.quality import count_by_key, count_is_zero
-from termshare.operators.reshape import project_rename, stamp_batch, union_distinct, unpivot_terms
+from termshare.operators.reshape import project_rename, unpivot_terms
 from termshare.schemas import extract_schema
 
 D = dt.date
@@ -23,21 +19,6 @@ def test_project_rename_and_constants(spark):
     assert out.first()["search_term"] == "vpn"
 
 
-def test_filters_and_left_join(spark):
-    df = spark.createDataFrame([(1, None), (2, "x"), (1, "y")], "n long, s string")
-    assert filter_equals(df, "n", 1).count() == 2
-    assert filter_is_null(df, "s").count() == 1
-    right = spark.createDataFrame([(1, "one")], "n long, name string")
-    joined = left_join_keys(df, right, ["n"]).collect()
-    assert sorted((r["n"], r["name"]) for r in joined) == [(1, "one"), (1, "one"), (2, None)]
-
-
-def test_union_distinct_drops_identical_rows_only(spark):
-    a = spark.createDataFrame([("A", 1), ("A", 1)], "k string, v long")
-    b = spark.createDataFrame([("A", 1), ("A", None)], "k string, v long")
-    assert sorted(map(tuple, union_distinct([a, b]).collect()), key=str) == [("A", 1), ("A", None)]
-
-
 def test_counts(spark):
     df = spark.createDataFrame([("A", None), ("A", None), (None, None)], "k string, v long")
     counts = {r["k"]: r["row_count"] for r in count_by_key(df, ["k"]).collect()}
@@ -45,29 +26,16 @@ def test_counts(spark):
     assert count_is_zero(df).first()["passed"] is False
 
 
-def test_stamp_batch_and_unpivot_keep_zeros_and_nulls(spark):
+def test_unpivot_keeps_zeros_and_nulls(spark):
     extract = spark.createDataFrame([("A", 0, None, 10, 20, 70)], extract_schema())
-    raw = stamp_batch(extract, "2023-02-26", D(2023, 3, 5), "2023-03-06")
-    row = raw.first()
-    assert (row["start_date"], row["end_date"], row["batch_date"]) == (D(2023, 2, 26), D(2023, 3, 5), D(2023, 3, 6))
-    long = {r["search_term"]: r["search_term_interest"] for r in unpivot_terms(raw).collect()}
+    long = {r["search_term"]: r["search_term_interest"] for r in unpivot_terms(extract, ["geoName"]).collect()}
     assert long == {"vpn": 0, "hack": None, "cyber": 10, "security": 20, "wifi": 70}
-    assert stamp_batch(extract, "2023-02-26", "2023-03-05", None).first()["batch_date"] is not None
 
 
 def test_text_and_share_functions(spark):
     # Made-up query texts covering case, spaces and near misses.
-    df = spark.createDataFrame(
-        [(" VPN ", "~~||vpn"), ("vpn free", "vpn|x"), ("Wifi", None), (None, "a")], "q string, t string"
-    )
-    out = df.select(
-        term_of_query("q").alias("term"),
-        replace_substring("t", "~~||vpn", "vpn").alias("unmasked"),
-        cast_string(F.lit(7)).alias("seven"),
-    ).collect()
-    assert [r["term"] for r in out] == ["vpn", None, "wifi", None]
-    assert [r["unmasked"] for r in out] == ["vpn", "vpn|x", None, "a"]
-    assert out[0]["seven"] == "7"
+    df = spark.createDataFrame([(" VPN ",), ("vpn free",), ("Wifi",), (None,)], "q string")
+    assert [r[0] for r in df.select(term_of_query("q")).collect()] == ["vpn", None, "wifi", None]
     shares = spark.createDataFrame([(1, 3), (2, 3), (0, 3), (1, 8), (5, 0)], "n long, t long")
     got = [r[0] for r in shares.select(share_value("n", "t")).collect()]
     assert got == [33, 67, 0, 13, None]
