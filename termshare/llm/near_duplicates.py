@@ -300,5 +300,5 @@ def near_duplicates(
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """The documents with one of each group of near copies, all columns kept."""
     found = near_duplicates(documents, id_column, text_column, percent)
-    dropped = found.where(~F.col("kept")).select(id_column).distinct()
+    dropped = stored(found.where(~F.col("kept")).select(id_column).distinct(), "dropped-copies")
     return documents.join(dropped, id_column, "left_anti").select(documents.columns)

@@ -109,6 +109,8 @@ def site_quality(
         F.col("path").alias("part"),
         _shrunk(F.col("total"), F.col("count"), F.col("host_rate"), _strength(paths, F.col("host_rate"))).alias("path_rate"),
     )
+    # Its size is known once it is stored, so a small one is sent to the documents.
+    rates = stored(rates, "path-rates")
 
     def log_odds(p: Column) -> Column:
         return F.log(p / (1 - p))
