@@ -32,8 +32,9 @@ from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
-from termshare.plans import loads, reports
-from termshare.plans.runs import backfill, replace_groups, run_interval, run_loads, validate_interval_text
+from termshare.plans import history, loads, reports, signals, upkeep
+from termshare.plans.runs import backfill, check_report, replace_groups, run_interval, run_loads, validate_interval_text
+from termshare.plans.runs import run_term_list as _run_term_list
 from termshare.schemas import (
     FINAL_SCHEMA,
     GROUP_KEY,
@@ -43,6 +44,7 @@ from termshare.schemas import (
     SEARCH_LOG_SCHEMA,
     STAGING_SCHEMA,
     layer_schema,
+    raw_schema,
 )
 from termshare.session import new_work_dir, reliable_checkpoint
 from termshare.sources import landing as landing_src
@@ -217,6 +219,16 @@ def same_day_conflicts(spark, data_dir):
     return reports.same_day_conflicts(read_raw(spark, data_dir))
 
 
+def interest_version_history(spark, data_dir):
+    """Each raw key's values over time, with the days on which they were current."""
+    return history.interest_version_history(read_raw(spark, data_dir))
+
+
+def rebuild_vs_incremental_history(spark, data_dir):
+    """Every key's first fetch beside its newest, to size pending corrections."""
+    return history.rebuild_vs_incremental_history(read_raw(spark, data_dir))
+
+
 def missing_weeks_by_region(spark, data_dir):
     return reports.missing_weeks_by_region(read_raw(spark, data_dir))
 
@@ -319,6 +331,16 @@ def term_share_trend(spark, data_dir):
     return reports.term_share_trend(read_final(spark, data_dir))
 
 
+def interest_spikes(spark, data_dir, k: float = 5):
+    """Weeks in which a term breaks out of its level of the past half year."""
+    return signals.interest_spikes(read_final(spark, data_dir), k)
+
+
+def forecast_next_week(spark, data_dir):
+    """Interest and rank expected next week, with a test on the last eight."""
+    return signals.forecast_next_week(read_final(spark, data_dir))
+
+
 def top_rank_streaks(spark, data_dir):
     return reports.top_rank_streaks(read_final(spark, data_dir))
 
@@ -390,6 +412,11 @@ def query_variants(spark, data_dir):
     return log_src.query_variants(read_log(spark, data_dir))
 
 
+def related_queries(spark, data_dir):
+    """What else the searchers of each term look for, to find terms worth tracking."""
+    return log_src.related_queries(read_log(spark, data_dir))
+
+
 def late_search_arrivals(spark, data_dir, grace_hours: int = 24):
     return log_src.late_search_arrivals(read_log(spark, data_dir), grace_hours)
 
@@ -527,6 +554,46 @@ def apply_corrections_upsert(spark, data_dir):
     return corrected
 
 
+def run_term_list(spark, data_dir, terms=("vpn", "wifi", "proxy", "router")):
+    """Shares of another term list from the search log, loaded into raw,
+    staging and final tables of their own; returns that final table."""
+    taken = {name.lower() for name in raw_schema(()).fieldNames()}
+    if not terms or len(set(terms)) < len(terms) or any(t in taken or set(t) & set(".`") or t != t.lower() for t in terms):
+        raise ValueError(f"terms must be distinct lower-case texts that can name a column, not {terms!r}")
+    tables = LayerTables(new_work_dir(spark, "warehouse"), tuple(terms))
+    return _run_term_list(spark, tables, read_log(spark, data_dir), log_as_of(spark, data_dir))
+
+
+def publish_checked_groups(spark, data_dir, start=None, end=None, tolerance: int = 2):
+    """Write the regions and intervals of final that pass all checks to a table
+    for readers and the others, with their reason, to another; returns the
+    verdicts.  With dates, only groups of exactly that interval."""
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    final = read_final(spark, data_dir)
+    if start is not None:
+        first, last = validate_interval_text(str(start), str(end))
+        final = final.where((F.col("start_date") == F.lit(first)) & (F.col("end_date") == F.lit(last)))
+    root = new_work_dir(spark, "publication")
+    verdicts = reliable_checkpoint(upkeep.judge_groups(final, tolerance))
+    held = upkeep.rows_of_groups(final, verdicts.where("not published"))
+    write_table(held, f"{root}/held_back", held.schema)
+    write_table(upkeep.rows_of_groups(final, verdicts.where("published")), f"{root}/published", FINAL_SCHEMA)
+    return verdicts
+
+
+def repair_duplicate_keys(spark, data_dir):
+    """Store every key of the three layers once, keep the removed rows in an
+    archive and report the duplicate checks; returns the repaired final."""
+    tables = LayerTables(new_work_dir(spark, "warehouse"))
+    layers = upkeep.repaired_layers(*(read_layer(spark, data_dir, layer) for layer in LAYERS))
+    for layer, (repaired, removed) in layers.items():
+        write_table(removed, f"{tables.root}/removed/{layer}", tables.schema(layer))
+        tables.overwrite(spark, layer, repaired)
+    check_report(spark, tables).write.mode("append").parquet(f"{tables.root}/check_reports")
+    return tables.read(spark, "final")
+
+
 def ensure_table(spark, data_dir):
     """Create absent layer tables; report which were created and their rows."""
     tables = warehouse(spark, data_dir)
@@ -589,7 +656,8 @@ def windowed_volume_with_watermark(spark, data_dir, lateness: str = "3 days"):
 
 
 def main(argv: list[str]) -> int:
-    """Run one job and show its result; 1 if it returns a check that failed."""
+    """Run one job and show its result; 1 if it returns a check that failed or
+    a group that was held back."""
     parser = argparse.ArgumentParser(prog="python -m termshare")
     parser.add_argument("job")
     parser.add_argument("data_dir")
@@ -605,7 +673,7 @@ def main(argv: list[str]) -> int:
     spark = SparkSession.builder.appName(f"termshare-{args.job}").getOrCreate()
     result = job(spark, args.data_dir, **dates)
     result.show(50, truncate=False)
-    return int("passed" in result.columns and not result.where("not passed").isEmpty())
+    return int(any(c in result.columns and not result.where(f"not {c}").isEmpty() for c in ("passed", "published")))
 
 
 if __name__ == "__main__":

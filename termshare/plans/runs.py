@@ -22,6 +22,7 @@ from termshare.plans import loads
 from termshare.schemas import GROUP_KEY, LAYERS, STAGING_SCHEMA
 from termshare.session import reliable_checkpoint
 from termshare.sources import landing as landing_src
+from termshare.sources import search_log as log_src
 from termshare.sources.tables import LayerTables
 
 
@@ -112,6 +113,17 @@ def run_interval(
     return check_report(spark, tables)
 
 
+def run_term_list(spark, tables: LayerTables, log: DataFrame, batch_date) -> DataFrame:
+    """Carry the weekly shares of the tables' own terms, computed from the
+    search log, through raw, staging and final; returns the final table.
+
+    Run again, it adds a fetch to raw and nothing to staging or final.
+    """
+    shares = log_src.term_share_by_region(log, tables.terms)
+    single_load(spark, tables, shares.withColumn("batch_date", F.lit(batch_date).cast("date")))
+    return tables.read(spark, "final")
+
+
 def backfill(spark, tables: LayerTables, landed: DataFrame, from_date, as_of, batch_date):
     """Load every completed week since ``from_date`` that raw lacks, from the
     landed rows, in one pass; returns (appended raw rows, check report)."""

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from termshare.functions.dates import utc_date, week_start
 from termshare.functions.shares import share_value
-from termshare.functions.text import term_of_query
+from termshare.functions.text import normalized_query, term_of_query
 from termshare.schemas import TERMS
+from termshare.session import reliable_checkpoint
 
 
 def counted_searches(log: DataFrame, terms=TERMS) -> DataFrame:
@@ -103,6 +104,29 @@ def query_variants(log: DataFrame, terms=TERMS) -> DataFrame:
     return rows.groupBy("term", "query_text").agg(F.count(F.lit(1)).alias("searches"))
 
 
+def related_queries(log: DataFrame, terms=TERMS) -> DataFrame:
+    """The other queries that each term's searchers make, by distinct users.
+
+    ``lift`` compares how often the term's searchers make a query with how
+    often all users do; above 1 the query is distinctive for them.
+
+    The log is reduced to distinct users and queries once.  Each of those rows
+    then meets at most one row per term, however many queries a user makes.
+    """
+    searches = log.select("user_id", normalized_query("query_text").alias("query"))
+    made = reliable_checkpoint(searches.where(F.col("user_id").isNotNull() & (F.col("query") != "")).distinct())
+    users = made.groupBy("query").agg(F.count(F.lit(1)).alias("query_users"))
+    searchers = made.where(F.col("query").isin(list(terms))).withColumnRenamed("query", "term")
+    both = made.join(searchers, "user_id").where(F.col("term") != F.col("query"))
+    common = both.groupBy("term", "query").agg(F.count(F.lit(1)).alias("common_users"))
+    term_users = users.where(F.col("query").isin(list(terms))).select(F.col("query").alias("term"), F.col("query_users").alias("term_users"))
+    all_users = made.agg(F.count_distinct("user_id")).first()[0]
+    lift = F.col("common_users") * F.lit(all_users) / (F.col("term_users") * F.col("query_users"))
+    return common.join(users, "query").join(term_users, "term").select(
+        "term", "query", "term_users", "query_users", "common_users", lift.alias("lift")
+    )
+
+
 def late_search_arrivals(log: DataFrame, grace_hours: int = 24) -> DataFrame:
     """Searches per week and how many reached the log after the week closed
     plus ``grace_hours``."""
