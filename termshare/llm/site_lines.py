@@ -9,14 +9,15 @@ from termshare.llm.tables import stored
 
 
 def without_site_lines(
-    documents: DataFrame, host: Column, text_column: str = "text", max_share: float = 0.05, min_pages: int = 5
+    documents: DataFrame, host: Column, text_column: str = "text", max_share: float = 0.01, min_pages: int = 5
 ) -> DataFrame:
     """Drop every line that stands on more than ``max_share`` of its host's
     pages and on at least ``min_pages`` of them.
 
     Lines are split at line feeds and compared as they are; blank ones stay.
     A null host is a host of its own; a null text has no lines and stays null.
-    A repeated row counts as a page each time.
+    A repeated row counts as a page each time, so a much lower ``max_share``
+    also takes the text of documents that stand in many copies.
 
     Returns ``row`` (a struct of all columns), ``n_lines``, ``n_dropped`` and
     ``kept_text``.  A host has at most (lines per page / ``max_share``) such
