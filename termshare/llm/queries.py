@@ -17,6 +17,7 @@ from termshare.llm.site_quality import site_quality
 from termshare.llm.token_counts import token_counts
 from termshare.llm.token_files import read_token_files, write_token_files
 from termshare.llm.warc import read_archives, write_archives
+from termshare.llm.word_pieces import decode_ids, encode_texts
 from termshare.session import new_work_dir
 
 
@@ -87,3 +88,16 @@ def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFram
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and tokens of each document under a unigram model."""
     return token_counts(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def word_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's word-piece ids and of the text they decode to."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    texts = decode_ids(encode_texts(_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"]), vocabulary)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return texts.select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
