@@ -58,7 +58,7 @@ def _power(part: int, exponent: Column, inverse: bool = False) -> Column:
     for k in range(8):
         powers = [pow(factor, (-1 if inverse else 1) * (digit << 4 * k), prime) for digit in range(16)]
         digit = F.shiftright(exponent, 4 * k).bitwiseAND(15).cast("int")
-        result = result * F.get(F.array(*[F.lit(x).cast("long") for x in powers]), digit) % prime
+        result = result * F.get(F.expr(f"array({', '.join(f'{x}L' for x in powers)})"), digit) % prime
     return result
 
 
