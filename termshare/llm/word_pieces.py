@@ -36,9 +36,9 @@ from termshare.llm.text import SPACE, Texts, column_texts
 #: Words of more letters than this are merged with a heap.
 SHORT_WORD = 64
 #: Bytes of a text that are encoded at once.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 IDS = StructField("ids", ArrayType(IntegerType()))
 
 
@@ -64,8 +64,6 @@ class WordPieces:
         self.added = {x["content"]: x["id"] for x in added}
         longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
         self.special, self.unusual = regex.compile(f"({longest_first})"), regex.compile(rf"\s|{longest_first}")
-        names = {number: token for token, number in [*vocabulary.items(), *self.added.items()]}
-        self.tokens = pa.array([names.get(k) for k in range(max(names) + 1)], pa.string())
 
         letters = [x for x in vocabulary if len(x) == 1 and x + end in vocabulary]
         #: Ids of single letters by code point, inside a word and at its end.
@@ -208,6 +206,15 @@ def _vocabulary(tokenizer_file: str) -> WordPieces:
     return WordPieces(tokenizer_file)
 
 
+@lru_cache(maxsize=1)
+def _tokens(tokenizer_file: str) -> pa.Array:
+    """The text of each id."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        parts = json.load(file)
+    names = {number: token for token, number in parts["model"]["vocab"].items()} | {x["id"]: x["content"] for x in parts["added_tokens"]}
+    return pa.array([names.get(k) for k in range(max(names) + 1)], pa.string())
+
+
 def _pieces(texts: Texts) -> Iterator[Texts]:
     """A single long text in pieces that end before a blank; else all texts."""
     size = texts.data.size
@@ -247,7 +254,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     the vocabulary lacks is an error."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(tokenizer_file).tokens
+        tokens = _tokens(tokenizer_file)
         for batch in batches:
             lists = batch.column(1)
             ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0)).to_numpy()
