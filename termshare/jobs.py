@@ -15,6 +15,7 @@ Run one from the command line::
 
     python -m termshare rank_terms /path/to/tables
     python -m termshare weekly_run /path/to/tables --start 2023-03-19 --end 2023-03-26
+    python -m termshare weekly_run /path/to/tables --warehouse /path/to/warehouse
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
 from termshare.plans import history, loads, reports, signals, upkeep
-from termshare.plans.runs import backfill, check_report, replace_groups, run_interval, run_loads, validate_interval_text
+from termshare.plans.runs import backfill, check_report, land_by_day, replace_groups, run_interval, run_loads, validate_interval_text
 from termshare.plans.runs import run_term_list as _run_term_list
 from termshare.schemas import (
     FINAL_SCHEMA,
@@ -97,18 +98,27 @@ def read_requests(spark, data_dir):
     return spark.read.schema(RUN_REQUESTS_SCHEMA).parquet(_path(data_dir, "run_requests"))
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> LayerTables:
-    """A fresh warehouse whose layers are the given tables, read in place, plus
-    what a job appends under the shared folder."""
-    return LayerTables(new_work_dir(spark, "warehouse"), given={layer: _path(data_dir, name) for layer, name in LAYER_TABLES.items()})
+def warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> LayerTables:
+    """The warehouse that a job adds to.
+
+    With a ``root`` it is the lasting one in that folder, which holds what
+    earlier runs left there.  Otherwise it is a fresh one whose layers are the
+    given tables, read in place, plus what the job appends under the shared
+    folder.  A layer that doesn't exist yet is empty, and the first rows create it.
+    """
+    if root is not None:
+        return LayerTables(root)
+    given = {layer: _path(data_dir, name) for layer, name in LAYER_TABLES.items()}
+    return LayerTables(new_work_dir(spark, "warehouse"), given={layer: path for layer, path in given.items() if path_exists(spark, path)})
 
 
 def seed_warehouse(spark: SparkSession, data_dir: str, layers=LAYERS) -> LayerTables:
-    """A fresh warehouse under the shared folder holding copies of ``layers``,
-    for jobs that replace or remove rows."""
+    """A fresh warehouse under the shared folder holding copies of those of
+    ``layers`` that exist, for jobs that replace or remove rows."""
     tables = LayerTables(new_work_dir(spark, "warehouse"))
     for layer in layers:
-        write_table(read_layer(spark, data_dir, layer), tables.path(layer), tables.schema(layer), "overwrite")
+        if path_exists(spark, _path(data_dir, LAYER_TABLES[layer])):
+            write_table(read_layer(spark, data_dir, layer), tables.path(layer), tables.schema(layer), "overwrite")
     return tables
 
 
@@ -438,24 +448,24 @@ def _append(spark, tables: LayerTables, layer: str, rows: DataFrame, reads_targe
     return rows
 
 
-def load_staging(spark, data_dir):
+def load_staging(spark, data_dir, warehouse_root=None):
     """Insert unseen keys of the newest raw fetches into staging."""
-    tables = warehouse(spark, data_dir)
-    rows = loads.load_staging(read_raw(spark, data_dir), tables.read(spark, "staging"))
+    tables = warehouse(spark, data_dir, warehouse_root)
+    rows = loads.load_staging(tables.read(spark, "raw"), tables.read(spark, "staging"))
     return _append(spark, tables, "staging", rows)
 
 
-def load_final(spark, data_dir):
+def load_final(spark, data_dir, warehouse_root=None):
     """Rank staging and insert unseen keys into final."""
-    tables = warehouse(spark, data_dir)
-    rows = loads.load_final(read_staging(spark, data_dir), tables.read(spark, "final"))
+    tables = warehouse(spark, data_dir, warehouse_root)
+    rows = loads.load_final(tables.read(spark, "staging"), tables.read(spark, "final"))
     return _append(spark, tables, "final", rows)
 
 
-def ingest_extracts_to_raw(spark, data_dir, batch_date=None):
+def ingest_extracts_to_raw(spark, data_dir, batch_date=None, warehouse_root=None):
     """Append every valid landed row to raw; invalid rows go to quarantine."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     landed = read_landing(spark, data_dir)
     rejected = landing_src.extract_quarantine(landed)
     write_table(rejected, f"{tables.root}/quarantine", rejected.schema, "append", partition_column=None)
@@ -463,52 +473,52 @@ def ingest_extracts_to_raw(spark, data_dir, batch_date=None):
     return _append(spark, tables, "raw", rows, reads_target=False)
 
 
-def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None):
+def ingest_raw(spark, data_dir, start=None, end=None, batch_date=None, warehouse_root=None):
     """The scheduled extract step: append one interval's valid landed rows
     (default: the week just completed as of the newest landing) to raw."""
     as_of = landing_as_of(spark, data_dir)
     start, end = _interval(start, end, lambda: as_of)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     landed = landing_src.landed_rows_for_interval(read_landing(spark, data_dir), start, end, tables.terms)
     rows = landing_src.stamp_raw(landed, batch_date or as_of, tables.terms)
     return _append(spark, tables, "raw", rows, reads_target=False)
 
 
-def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None):
+def events_to_raw(spark, data_dir, start=None, end=None, batch_date=None, warehouse_root=None):
     """Append one fetch computed from the search log (default: the last
     week completed by the newest search, stamped with that day)."""
     as_of = log_as_of(spark, data_dir)
     start, end = _interval(start, end, lambda: as_of)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     rows = log_src.events_to_raw(read_log(spark, data_dir), start, end, batch_date or as_of)
     return _append(spark, tables, "raw", rows, reads_target=False)
 
 
-def weekly_run(spark, data_dir, start: str | None = None, end: str | None = None, batch_date=None):
+def weekly_run(spark, data_dir, start: str | None = None, end: str | None = None, batch_date=None, warehouse_root=None):
     """The scheduled weekly run (default: the week just completed as of the
     newest landing), returning the three duplicate checks."""
     as_of = landing_as_of(spark, data_dir)
     start, end = map(str, _interval(start, end, lambda: as_of))
     validate_interval_text(start, end)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     return run_interval(spark, tables, read_landing(spark, data_dir), start, end, batch_date or as_of)
 
 
-def backfill_missing_weeks(spark, data_dir, from_date="2020-01-01", as_of=None, batch_date=None):
+def backfill_missing_weeks(spark, data_dir, from_date="2020-01-01", as_of=None, batch_date=None, warehouse_root=None):
     """Load the weeks raw lacks from landed extracts; returns the appended raw rows."""
     landed_as_of = landing_as_of(spark, data_dir)
     as_of = as_of or landed_as_of
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     rows, report = backfill(spark, tables, read_landing(spark, data_dir), from_date, as_of, batch_date or landed_as_of)
     report.write.mode("append").parquet(f"{tables.root}/check_reports")
     return rows
 
 
-def run_requested_intervals(spark, data_dir, batch_date=None):
+def run_requested_intervals(spark, data_dir, batch_date=None, warehouse_root=None):
     """One run per distinct valid requested interval, in request order;
     returns the raw rows each run appended."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     intervals = reliable_checkpoint(requests_src.requested_intervals(read_requests(spark, data_dir)))
     order = F.struct("_req_at", "first_request_id")
     requested = F.unix_micros("first_requested_at").alias("_req_at")
@@ -594,9 +604,9 @@ def repair_duplicate_keys(spark, data_dir):
     return tables.read(spark, "final")
 
 
-def ensure_table(spark, data_dir):
+def ensure_table(spark, data_dir, warehouse_root=None):
     """Create absent layer tables; report which were created and their rows."""
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     rows = []
     for layer in LAYERS:
         created = tables.ensure(spark, layer)
@@ -613,11 +623,28 @@ def drop_table(spark, data_dir, layer: str = "raw"):
     return spark.createDataFrame([(layer, existed)], "layer string, existed boolean")
 
 
-def incremental_landing_load(spark, data_dir, batch_date=None):
+def start_new_warehouse(spark, data_dir, day=None, warehouse_root=None):
+    """Build the three layers from landed extracts alone; returns final.
+
+    Every UTC day on which files landed is one run, oldest first: it appends the
+    day's valid rows to raw, stamped with that day, loads staging and final, and
+    puts invalid rows aside with their reason.  The runs are computed in one
+    pass.  With ``day``, only that day's run is made.  Tables in
+    ``warehouse_root`` are added to; without it the warehouse is new.
+    """
+    tables = LayerTables(warehouse_root or new_work_dir(spark, "warehouse"))
+    landed = read_landing(spark, data_dir)
+    if day is not None:
+        landed = landed.where(utc_date("landed_at") == F.lit(str(day)).cast("date"))
+    land_by_day(spark, tables, landed)
+    return tables.read(spark, "final")
+
+
+def incremental_landing_load(spark, data_dir, batch_date=None, warehouse_root=None):
     """Stream landed files not yet processed through raw, staging and final;
-    returns the rows inserted into final."""
+    returns the rows inserted into final, in a lasting warehouse by any such run."""
     batch_date = batch_date or landing_as_of(spark, data_dir)
-    tables = warehouse(spark, data_dir)
+    tables = warehouse(spark, data_dir, warehouse_root)
     inserted = f"{tables.root}/final_inserted"
     landing_stream.incremental_landing_load(
         spark, tables, _stream_path(data_dir, "extract_landing"), f"{tables.root}/_landing_checkpoint", batch_date,
@@ -663,15 +690,18 @@ def main(argv: list[str]) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--start", help="first day of the interval, for jobs that take one")
     parser.add_argument("--end", help="last day of the interval")
+    parser.add_argument("--day", help="the day whose landed files are loaded, for jobs that take one")
+    parser.add_argument("--warehouse", help="folder of a lasting warehouse that the job adds to; each run sees what earlier ones left there")
     args = parser.parse_args(argv[1:])
     job = globals().get(args.job)
     if args.job.startswith("_") or not inspect.isfunction(job) or [*inspect.signature(job).parameters][:2] != ["spark", "data_dir"]:
         parser.error(f"unknown job {args.job!r}")
-    dates = {k: v for k, v in (("start", args.start), ("end", args.end)) if v is not None}
-    if not dates.keys() <= inspect.signature(job).parameters.keys():
-        parser.error(f"{args.job} takes no dates")
+    given = {"start": args.start, "end": args.end, "day": args.day, "warehouse_root": args.warehouse}
+    given = {k: v for k, v in given.items() if v is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"termshare-{args.job}").getOrCreate()
-    result = job(spark, args.data_dir, **dates)
+    result = job(spark, args.data_dir, **given)
     result.show(50, truncate=False)
     return int(any(c in result.columns and not result.where(f"not {c}").isEmpty() for c in ("passed", "published")))
 

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termshare.functions.dates import DATE_TEXT_PATTERN
+from termshare.functions.dates import DATE_TEXT_PATTERN, utc_date
 from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.plans import loads
@@ -23,7 +23,7 @@ from termshare.schemas import GROUP_KEY, LAYERS, STAGING_SCHEMA
 from termshare.session import reliable_checkpoint
 from termshare.sources import landing as landing_src
 from termshare.sources import search_log as log_src
-from termshare.sources.tables import LayerTables
+from termshare.sources.tables import LayerTables, write_table
 
 
 def apply_layer_result(
@@ -113,6 +113,23 @@ def run_interval(
     return check_report(spark, tables)
 
 
+def land_by_day(spark, tables: LayerTables, landed: DataFrame) -> None:
+    """One run for each UTC day on which rows landed, oldest first, all computed
+    in one pass; invalid rows go to the warehouse's quarantine table.
+
+    A day that is loaded again adds its fetch to raw once more and nothing to
+    staging or final.  The layers exist afterwards, even if nothing landed.
+    """
+    day = utc_date("landed_at")
+    rejected = landing_src.extract_quarantine(landed)
+    write_table(rejected, f"{tables.root}/quarantine", rejected.schema, partition_column=None)
+    for layer in LAYERS:
+        tables.ensure(spark, layer)
+    days = landed.agg(F.min(day).alias("first"), F.count_distinct(day).alias("n")).first()
+    valid = landing_src.valid_landed_rows(landed, tables.terms, keep=[day.alias("batch_date"), F.unix_date(day).alias(loads.ORDER)])
+    run_loads(spark, tables, valid, F.unix_date(F.lit(days["first"]).cast("date")), days["n"])
+
+
 def run_term_list(spark, tables: LayerTables, log: DataFrame, batch_date) -> DataFrame:
     """Carry the weekly shares of the tables' own terms, computed from the
     search log, through raw, staging and final; returns the final table.
