@@ -33,7 +33,7 @@ from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
-from termshare.plans import history, loads, reports, signals, upkeep
+from termshare.plans import estimates, history, loads, reports, searches, signals, term_lists, upkeep
 from termshare.plans.runs import backfill, check_report, land_by_day, replace_groups, run_interval, run_loads, validate_interval_text
 from termshare.plans.runs import run_term_list as _run_term_list
 from termshare.schemas import (
@@ -94,6 +94,10 @@ def read_log(spark, data_dir):
     return spark.read.schema(SEARCH_LOG_SCHEMA).parquet(_path(data_dir, "search_log"))
 
 
+def read_term_landing(spark, data_dir):
+    return spark.read.schema(term_lists.TERM_LANDING).parquet(_path(data_dir, "term_landing"))
+
+
 def read_requests(spark, data_dir):
     return spark.read.schema(RUN_REQUESTS_SCHEMA).parquet(_path(data_dir, "run_requests"))
 
@@ -346,6 +350,11 @@ def interest_spikes(spark, data_dir, k: float = 5):
     return signals.interest_spikes(read_final(spark, data_dir), k)
 
 
+def interest_level_shifts(spark, data_dir):
+    """The weeks in which a term's interest moved to a new lasting level."""
+    return estimates.interest_level_shifts(read_final(spark, data_dir))
+
+
 def forecast_next_week(spark, data_dir):
     """Interest and rank expected next week, with a test on the last eight."""
     return signals.forecast_next_week(read_final(spark, data_dir))
@@ -427,6 +436,26 @@ def related_queries(spark, data_dir):
     return log_src.related_queries(read_log(spark, data_dir))
 
 
+def search_sessions(spark, data_dir):
+    """Each signed-in user's searches in sessions, with the terms they reached."""
+    return searches.search_sessions(read_log(spark, data_dir))
+
+
+def interest_known_at_search(spark, data_dir):
+    """Every search for a term with its region's interest as known on that day."""
+    return searches.interest_known_at_search(read_log(spark, data_dir), read_raw(spark, data_dir))
+
+
+def rank_confidence(spark, data_dir):
+    """How firm each term's weekly rank is, given its region's searches."""
+    return estimates.rank_confidence(read_log(spark, data_dir))
+
+
+def misspelled_terms(spark, data_dir):
+    """Queries that nearly spell a term, and the searches that shares miss by them."""
+    return searches.misspelled_terms(read_log(spark, data_dir))
+
+
 def late_search_arrivals(spark, data_dir, grace_hours: int = 24):
     return log_src.late_search_arrivals(read_log(spark, data_dir), grace_hours)
 
@@ -574,6 +603,18 @@ def run_term_list(spark, data_dir, terms=("vpn", "wifi", "proxy", "router")):
     return _run_term_list(spark, tables, read_log(spark, data_dir), log_as_of(spark, data_dir))
 
 
+def run_landed_term_lists(spark, data_dir, warehouse_root=None):
+    """Landed extracts of other term lists, loaded into layers of their own (in
+    ``term_lists`` of a lasting warehouse); returns their final table."""
+    root = f"{warehouse_root}/term_lists" if warehouse_root else new_work_dir(spark, "term-lists")
+    return term_lists.load_term_lists(spark, root, read_term_landing(spark, data_dir))
+
+
+def compare_all_terms(spark, data_dir):
+    """The terms of all lists on one scale per region and interval."""
+    return term_lists.compare_all_terms(read_raw(spark, data_dir), read_term_landing(spark, data_dir))
+
+
 def publish_checked_groups(spark, data_dir, start=None, end=None, tolerance: int = 2):
     """Write the regions and intervals of final that pass all checks to a table
     for readers and the others, with their reason, to another; returns the

@@ -16,6 +16,7 @@ TABLES = [
     "extract_landing",
     "search_log",
     "run_requests",
+    "term_landing",
 ]
 
 
@@ -34,6 +35,8 @@ def duckdb_rows(data_dir: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
