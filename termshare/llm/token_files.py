@@ -3,9 +3,9 @@
 Each shard has three files: ``.ids`` holds the ids end to end as unsigned
 16-bit (or 32-bit, for larger vocabularies) little-endian integers, ``.ends``
 the 64-bit position after each document's last id, and ``.docs`` the 64-bit
-document ids, the smallest integer for null.  Shards are in ascending
-order of document id; the number of ids before a shard is the running sum of
-the shards before it.
+document ids, the smallest integer for null.  Shards are in ascending order of
+document id, or in that of the table; the number of ids before a shard is the
+running sum of the shards before it.
 """
 
 from __future__ import annotations
@@ -186,7 +186,7 @@ def _reader(folder: str):
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = END_ID
+    documents: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text", end_id: int = END_ID, by_id: bool = True
 ) -> DataFrame:
     """Encode all texts into files in ``folder``, a path or URI that every
     executor reaches.
@@ -194,14 +194,17 @@ def write_token_files(
     Returns the table of shards (``file``, ``id_bytes``, ``n_documents``,
     ``n_ids`` and ``base``, the number of ids before it).  Every document ends
     with ``end_id``; a null text is empty.  Null ids come first, and rows that
-    share an id are ordered by a hash of the text.  A task that is run again
+    share an id are ordered by a hash of the text.  Without ``by_id`` the documents
+    stay in the order in which they are read, so that a mix keeps its shards, and
+    each partition becomes one shard.  A task that is run again
     writes new files; files that the table of shards doesn't name are
     leftovers of lost tasks.
     """
     order = [F.col("id").asc_nulls_first(), F.col("text_key").asc_nulls_first()]
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), F.xxhash64(text_column).alias("text_key"))
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.select("id", "text", F.spark_partition_id().cast("long").alias("shard"))
+    if by_id:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.select("id", "text", F.spark_partition_id().cast("long").alias("shard"))
     shards = stored(
         ranged.select("id", "text", "shard").mapInArrow(_writer(folder, tokenizer_file, end_id), "shard long, file string, id_bytes long, n_documents long, n_ids long"),
         "token-shards",
