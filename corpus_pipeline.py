@@ -3,6 +3,10 @@
 Each stage takes (spark, documents, data_dir) and returns a table that is
 written and read again before the next one.  All but the last return the
 columns of ``documents``.
+
+A null or empty text is judged like any other: it is nobody's copy, holds no
+benchmark passage, and adds no words to the mix.  Repeated rows count as copies, so one
+of them stays.  A null source is a source of its own.
 """
 
 from __future__ import annotations
@@ -43,9 +47,9 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files; returns each document's place in them."""
+    """Write token files in the order of the mix; returns each document's place in them."""
     folder = new_work_dir(spark, "token-files")
-    shards = write_token_files(documents, folder, tokenizer_file("byte_bpe_50k.json"))
+    shards = write_token_files(documents, folder, tokenizer_file("byte_bpe_50k.json"), by_id=False)
     return read_token_files(shards, folder).withColumnRenamed("id", "doc_id")
 
 
