@@ -39,7 +39,7 @@ class PieceEncoder:
     pieces end to end, and a word that comes again needs no new encoding.
     """
 
-    MOST = 700_000
+    MOST = 1_300_000
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -67,12 +67,13 @@ class PieceEncoder:
         following = np.append(texts.data, 0)[np.minimum(begin + 1, end)]
         plain = (texts.data[begin] == 32) & (end - begin > 1) & ~_WIDE_SPACE[following]
         joined = b"".join(data[a:b] for a, b in zip(begin[plain], end[plain]))
-        ids = [np.array(self.tokenizer.encode(joined.decode(), add_special_tokens=False).ids, np.uint32)]
+        # The library's batch call leaves out the places in the text, which take it as long as the ids.
+        ids = [np.array(self.tokenizer.encode_batch_fast([joined.decode()], add_special_tokens=False)[0].ids, np.uint32)]
         cuts = np.searchsorted(np.cumsum(self.width[ids[0]]), np.cumsum((end - begin)[plain]), "left") + 1
         counts = np.zeros(begin.size, np.int64)
         counts[plain] = np.diff(cuts, prepend=0)
         single = np.flatnonzero(~plain)
-        for k, found in zip(single, self.tokenizer.encode_batch([data[begin[k] : end[k]].decode() for k in single], add_special_tokens=False)):
+        for k, found in zip(single, self.tokenizer.encode_batch_fast([data[begin[k] : end[k]].decode() for k in single], add_special_tokens=False)):
             ids.append(np.array(found.ids, np.uint32))
             counts[k] = ids[-1].size
         order = np.concatenate((np.flatnonzero(plain), single))
@@ -109,7 +110,7 @@ class PieceEncoder:
         new = [k for k, key in enumerate(keys) if key not in self.places]
         if new:
             self._learn(texts, [keys[k] for k in new], begin[index[new]], end[index[new]])
-        places = np.fromiter((self.places[key] for key in keys), np.int64, len(keys))[inverse]
+        places = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[inverse]
         start, count = self.start[places], self.count[places]
         total = np.cumsum(count)
         ids = self.pool[np.arange(total[-1]) + np.repeat(start - total + count, count)]
