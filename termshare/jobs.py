@@ -33,7 +33,7 @@ from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals as weekly_intervals_of
 from termshare.operators.latest import latest_per_key as _latest_per_key
 from termshare.operators.rank import rank_terms as _rank_terms
-from termshare.plans import estimates, history, loads, reports, searches, signals, term_lists, upkeep
+from termshare.plans import alike, audience, estimates, history, loads, reports, searches, signals, term_lists, upkeep
 from termshare.plans.runs import backfill, check_report, land_by_day, replace_groups, run_interval, run_loads, validate_interval_text
 from termshare.plans.runs import run_term_list as _run_term_list
 from termshare.schemas import (
@@ -355,6 +355,11 @@ def interest_level_shifts(spark, data_dir):
     return estimates.interest_level_shifts(read_final(spark, data_dir))
 
 
+def regions_alike(spark, data_dir):
+    """For every region, the five whose weekly interest moves most like its own."""
+    return alike.regions_alike(read_final(spark, data_dir))
+
+
 def forecast_next_week(spark, data_dir):
     """Interest and rank expected next week, with a test on the last eight."""
     return signals.forecast_next_week(read_final(spark, data_dir))
@@ -427,6 +432,17 @@ def approx_distinct_searchers(spark, data_dir):
     return log_src.approx_distinct_searchers(read_log(spark, data_dir))
 
 
+def searcher_sketches(spark, data_dir, start=None, end=None):
+    """Distinct signed-in users of each region over any run of weeks, estimated from
+    weekly sketches."""
+    return audience.searchers_between(audience.weekly_searcher_sketches(read_log(spark, data_dir)), start, end)
+
+
+def share_totals_by_level(spark, data_dir):
+    """Term shares by region, month, year and over the whole log."""
+    return audience.share_totals_by_level(read_log(spark, data_dir))
+
+
 def query_variants(spark, data_dir):
     return log_src.query_variants(read_log(spark, data_dir))
 
