@@ -104,7 +104,8 @@ def judge_quality(
     null id is passed through; repeated rows are judged alike; without any
     labels, the counts alone decide.  Other columns are ignored.
     """
-    model = fit_text_model(labelled_sample(documents, labels, id_column, [label_column], max_labelled), text_column, ["label_0"], max_labelled)
+    sample = labelled_sample(documents.select(id_column, text_column), labels, id_column, [label_column], max_labelled)
+    model = fit_text_model(sample, text_column, ["label_0"], max_labelled)
     kind = documents.schema[id_column].dataType.simpleString()
     return (
         documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
