@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termshare.llm.components import connected_components
@@ -215,6 +215,32 @@ def _apart(percent: int):
     return run
 
 
+def _blocks(members: Column) -> Column:
+    return F.ceil(members / BLOCK).cast("int")
+
+
+def _meetings(in_main: Column, own: Column, mains: Column, others: Column) -> Column:
+    """The blocks that a member of a band goes to, and its side there.
+
+    Members meet those of another side, and on side 2 each other as well.  One
+    of the largest component goes to a block (kind 0) for each group of others.
+    One of the others goes to a block for each group of that component, in the
+    first of which it meets its own group too, and to a block (kind 1) for each
+    other group of others.
+    """
+
+    def meeting(kind: int, low: Column, high: Column, side: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), low.alias("low"), high.alias("high"), side.cast("int").alias("side"))
+
+    def upto(n: Column) -> Column:
+        return F.sequence(F.lit(0), n - 1)
+
+    of_main = F.transform(upto(others), lambda k: meeting(0, k, own, F.lit(1)))
+    with_main = F.transform(upto(mains), lambda k: meeting(0, own, k, F.when(k == 0, 2).otherwise(0)))
+    among_others = F.transform(F.filter(upto(others), lambda k: k != own), lambda k: meeting(1, F.least(k, own), F.greatest(k, own), own > k))
+    return F.when(in_main, of_main).otherwise(F.concat(with_main, among_others))
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -267,22 +293,17 @@ def near_duplicates(
     components = connected_components(links)
 
     # What the leaders leave apart: bands whose members are in several components.
+    # The members of a band's largest component are linked already, so they only
+    # meet the others, and mostly there are few others to repeat.
     placed = together.join(components.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("band", "size", "id", F.coalesce("component", "id").alias("component")).where("size > 2")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = (
-        placed.join(mixed.select("band"), "band")
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
-            F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-            "id",
-            "component",
-        )
-        .join(sets, "id")
-    )
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("members"))
+    mixed = parts.groupBy("band").agg(F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    apart = placed.join(mixed.select("band", "main"), "band").withColumn("in_main", F.col("component") == F.col("main.component"))
+    apart = apart.withColumns({"mains": _blocks(F.col("main.members")), "others": _blocks(F.col("size") - F.col("main.members"))})
+    apart = apart.withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
+    blocks = apart.withColumn("at", F.explode(_meetings(F.col("in_main"), F.col("own"), F.col("mains"), F.col("others"))))
+    blocks = blocks.select(F.xxhash64("band", "at.kind", "at.low", "at.high").alias("block"), "at.side", "id", "component").join(sets, "id")
     rest = stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_apart(percent), "a long, b long"), "links")
     discard(together, sets)
     if not rest.isEmpty():
