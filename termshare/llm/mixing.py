@@ -3,9 +3,11 @@
 Each source's documents are put in a fixed random order and cut into blocks.
 A source whose target is below its size gives the first blocks of that order,
 one above it gives every block once and the first ones again.  A splitting
-tree deals the blocks to output shards: at each node a random half of the
-blocks goes to either side, so the number from each source follows the
-multivariate hypergeometric distribution and no block is lost or drawn twice.
+tree deals the blocks to output shards.  A node holds only the number of blocks
+from each source.  It draws how many of each go to its left half from the
+multivariate hypergeometric distribution, as if half of all its blocks were
+drawn at random.  Each shard then takes as many blocks as it was given from its
+sources' shuffled blocks, so that none is lost or drawn twice.
 """
 
 from __future__ import annotations
@@ -51,15 +53,60 @@ def _same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
+def _halved(node: Column, level: int) -> Column:
+    """For a node's array of ``source`` and ``quota``: the same with ``left``, the
+    part of each quota that goes to the left half.
+
+    Blocks are drawn one after the other.  Each goes left with the chance of
+    free places there among all places left, which makes the numbers
+    hypergeometric and fills either half exactly.
+    """
+    places = "struct<free: bigint, all: bigint>"
+
+    def draw(state: Column, chance: Column) -> Column:
+        goes = (F.pmod(chance, state["all"]) < state["free"]).cast("long")
+        return F.struct((state["free"] - goes).alias("free"), (state["all"] - 1).alias("all")).cast(places)
+
+    def split(state: Column, own: Column) -> Column:
+        numbers = F.sequence(F.lit(1).cast("long"), own["quota"])
+        after = F.aggregate(numbers, state["places"], lambda places, k: draw(places, F.xxhash64(F.lit(level), "shard", own["source"], k)))
+        given = F.struct(own["source"].alias("source"), own["quota"].alias("quota"), after["free"].alias("free"))
+        return F.struct(after.alias("places"), F.concat(state["given"], F.array(given)).alias("given"))
+
+    whole = F.aggregate(node, F.lit(0).cast("long"), lambda total, own: total + own["quota"])
+    given = "array<struct<source: string, quota: bigint, free: bigint>>"
+    start = F.struct(F.struct(F.ceil(whole / 2).alias("free"), whole.alias("all")).cast(places).alias("places"), F.array().cast(given).alias("given"))
+    done = F.aggregate(node, start, split, lambda state: state["given"])
+    before = F.concat(F.array(F.ceil(whole / 2)), F.transform(done, lambda own: own["free"]))
+    return F.transform(done, lambda own, k: F.struct(own["source"].alias("source"), own["quota"].alias("quota"), (F.get(before, k) - own["free"]).alias("left")))
+
+
+def shard_quotas(quotas: DataFrame, depth: int) -> DataFrame:
+    """Split each source's ``quota`` of blocks among 2**depth shards of equal size.
+
+    Takes a row of ``source`` and ``quota`` for each source, and returns one of
+    ``shard``, ``source`` and ``quota`` wherever a shard takes any.  A node is one
+    row with a number for each of its sources, never a list of blocks.
+    """
+    parts = quotas.where("quota > 0").select(F.lit(0).alias("shard"), "source", F.col("quota").cast("long").alias("quota"))
+    for level in range(depth):
+        nodes = parts.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("source", "quota"))).alias("node"))
+        split = nodes.select("shard", F.explode(_halved(F.col("node"), level)).alias("own"))
+        sides = F.array(*[F.struct((F.col("shard") * 2 + k).alias("shard"), n.alias("quota")) for k, n in enumerate((F.col("own.left"), F.col("own.quota") - F.col("own.left")))])
+        parts = split.select("own.source", F.explode(sides).alias("side")).select("side.shard", "source", "side.quota").where("quota > 0")
+    return parts
+
+
 def _shards(blocks: DataFrame, depth: int) -> DataFrame:
     """Deal each copy of each block to one of 2**depth shards."""
-    tickets = blocks.select("source", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).withColumn("shard", F.lit(0))
-    for level in range(depth):
-        chance = F.xxhash64(F.lit(level), "source", "block", "copy")
-        place = F.row_number().over(Window.partitionBy("shard").orderBy(chance, "source", "block", "copy"))
-        half = F.ceil(F.count("*").over(Window.partitionBy("shard")) / 2)
-        tickets = tickets.withColumn("right", (place > half).cast("int")).withColumn("shard", F.col("shard") * 2 + F.col("right")).drop("right")
-    dealt = tickets.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
+    quotas = shard_quotas(blocks.groupBy("source").agg(F.sum("copies").alias("quota")), depth)
+    until = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    numbers = F.explode(F.sequence(F.col("until") - F.col("quota") + 1, F.col("until")))
+    places = quotas.withColumn("until", until).select(F.col("source").alias("own"), "shard", numbers.alias("number"))
+    tickets = blocks.select("source", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    shuffled = Window.partitionBy("source").orderBy(F.xxhash64("source", "block", "copy"), "block", "copy")
+    drawn = tickets.withColumn("drawn", F.row_number().over(shuffled)).join(places, _same("source", "own") & (F.col("drawn") == F.col("number")))
+    dealt = drawn.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("dealt"))
     return dealt.select("source", "block", F.col("dealt.shard").alias("shards"))
 
 
