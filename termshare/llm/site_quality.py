@@ -3,7 +3,8 @@
 A text model gives each document its own evidence.  Hosts and the paths on
 them have a rate of good documents, estimated from that evidence and shrunk
 toward the level above: sparse paths toward their host, sparse hosts toward
-all documents.  The shrunk rate shifts the odds of each document.
+all documents.  The shrunk rate of the others on its path shifts the odds of
+each document, so its own evidence counts once.
 """
 
 from __future__ import annotations
@@ -79,8 +80,8 @@ def site_quality(
     text's evidence is a quarter, and all are rejected.
 
     Returns ``row`` (a struct of the given ``columns``, so that their names
-    can't clash with others), ``own`` (the text's probability), ``path_rate``,
-    ``posterior`` and ``kept``.
+    can't clash with others), ``own`` (the text's probability), ``path_rate``
+    (of the other documents there), ``posterior`` and ``kept``.
     """
     marks = labels.select(id_column, F.col(quality_column).alias("good"), (1 - F.col(toxic_column)).alias("harmless"))
     sample = labelled_sample(documents.select(id_column, text_column), marks, id_column, ["good", "harmless"], max_labelled)
@@ -102,22 +103,28 @@ def site_quality(
     hosts = paths.groupBy("host").agg(*[F.sum(x).alias(x) for x in ("count", "total", "spread")])
     overall = hosts.agg(F.sum("total") / F.sum("count")).first()[0]
     prior = F.lit(0.5 if overall is None else overall)
-    host_rates = hosts.select(F.col("host").alias("site"), _shrunk(F.col("total"), F.col("count"), prior, _strength(hosts, prior)).alias("host_rate"))
-    paths = paths.join(host_rates, F.col("host").eqNullSafe(F.col("site"))).drop("site")
-    rates = paths.select(
+    host_strength = _strength(hosts, prior)
+    sums = hosts.select(
         F.col("host").alias("site"),
-        F.col("path").alias("part"),
-        _shrunk(F.col("total"), F.col("count"), F.col("host_rate"), _strength(paths, F.col("host_rate"))).alias("path_rate"),
+        F.col("count").alias("host_count"),
+        F.col("total").alias("host_total"),
+        _shrunk(F.col("total"), F.col("count"), prior, host_strength).alias("host_rate"),
     )
+    paths = paths.join(sums, F.col("host").eqNullSafe(F.col("site")))
+    path_strength = _strength(paths, F.col("host_rate"))
+    rates = paths.select("site", F.col("path").alias("part"), "count", "total", "host_count", "host_total")
     # Its size is known once it is stored, so a small one is sent to the documents.
     rates = stored(rates, "path-rates")
 
     def log_odds(p: Column) -> Column:
         return F.log(p / (1 - p))
 
+    others_on_host = _shrunk(F.col("host_total") - F.col("own"), F.col("host_count") - 1, prior, host_strength)
+    others_on_path = _shrunk(F.col("total") - F.col("own"), F.col("count") - 1, others_on_host, path_strength)
     posterior = 1 / (1 + F.exp(-(log_odds(F.col("own")) + log_odds(F.col("path_rate")) - log_odds(prior))))
     return (
         scored.join(rates, F.col("host").eqNullSafe(F.col("site")) & F.col("path").eqNullSafe(F.col("part")))
+        .withColumn("path_rate", others_on_path)
         .withColumn("posterior", posterior)
         .select("row", "own", "path_rate", "posterior", (F.col("posterior") >= threshold).alias("kept"))
     )
