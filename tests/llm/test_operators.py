@@ -390,7 +390,7 @@ def test_token_counts_come_near_those_of_the_tokenizer(spark):
     odd = [(-1, None, 1), (-2, "", 1), (-3, " \n\t ", 1), (None, "a few words", 1), (-4, "a few words", 1), (-4, "a few words", 1), (-5, "日本" * 5000, 1)]
     table = table.unionAll(spark.createDataFrame(odd, table.schema))
     rows, tokenizer = table.collect(), SentencePieceProcessor(model_file=file)
-    found = token_counts.token_counts(table, file, sample_rows=100).collect()
+    found = token_counts.token_counts(table, file).collect()
     assert Counter((r.doc_id, r.n_words) for r in found) == Counter((r.doc_id, len(WORD.findall(r.text or ""))) for r in rows)
     counts = {r.doc_id: r.n_tokens for r in found}
     assert [counts[k] for k in (-1, -2, -3)] == [0, 0, 0] and counts[None] == counts[-4] > 0
@@ -399,6 +399,22 @@ def test_token_counts_come_near_those_of_the_tokenizer(spark):
     assert token_counts.token_counts(table.limit(0), file).isEmpty()
 
 
+def test_every_text_counts_for_the_piece_scores(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from sentencepiece import SentencePieceProcessor
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = SentencePieceProcessor(model_file=file)
+    words = ["harbour", "lantern", "\tviolet", "copper\n", "winter", "meadow", "été"]
+    texts = [f"{words[k % 7]} {words[k % 5]} {words[k % 3]}" for k in range(6000)] + [None, "", " \n"]
+    times = Counter(piece for text in texts if text for piece in tokenizer.encode(" ".join(WORD.findall(text))))
+    scores = token_counts.piece_scores(file, spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3))
+    # A score counts up to half an occurrence more.
+    found = {k: math.exp(scores[tokenizer.id_to_piece(k)]) * (sum(times.values()) + 1) for k in times}
+    assert {k: math.floor(x + 1e-6) for k, x in found.items()} == times
+
+
 def test_operators_accept_empty_tables(spark, workdir):
     table = spark.createDataFrame([], "doc_id long, text string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
