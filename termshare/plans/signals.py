@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termshare.functions.ordering import rank_order
@@ -13,6 +16,8 @@ from termshare.plans.reports import INTEREST, final_view
 SERIES = ("country", "search_term")
 #: Numbers of trailing weeks whose mean may serve as a forecast.
 SPANS = (1, 2, 4, 8, 13, 26, 52)
+#: Earlier values that one task sorts at once.
+MOST_SORTED = 1 << 20
 
 
 def _earlier(first_day: int | None) -> Window:
@@ -22,10 +27,32 @@ def _earlier(first_day: int | None) -> Window:
     return Window.partitionBy(*SERIES).orderBy(F.unix_date("start_date").cast("long")).rangeBetween(start, -7)
 
 
-def _median(values: Column) -> Column:
-    """Median of an array without NULLs; the mean of the middle two if even."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+def _medians(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Median of the first values of each row, infinite ones standing for none; the
+    mean of the middle two if even."""
+    ordered, row = np.sort(rows, axis=1), np.arange(sizes.size)
+    return (ordered[row, (sizes - 1) // 2] + ordered[row, sizes // 2]) / 2
+
+
+def levels_before(series: np.ndarray, day: np.ndarray, values: np.ndarray, days: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the values with at least ``least`` others of their series that lie
+    7 to ``days`` days before, with the median of those and their median distance
+    from it.  The values are in order of series and day."""
+    if not values.size:
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
+    at = series * (np.ptp(day) + days + 1) + day
+    first, end = np.searchsorted(at, at - days), np.searchsorted(at, at - 7, "right")
+    judged = np.flatnonzero(end - first >= least)
+    levels, spreads = np.zeros(judged.size), np.zeros(judged.size)
+    width = int((end - first).max())
+    step = max(1, MOST_SORTED // max(width, 1))
+    for k in range(0, judged.size, step):
+        begin, sizes = first[judged[k : k + step]], (end - first)[judged[k : k + step]]
+        place = np.arange(width)
+        before = np.where(place < sizes[:, None], values[np.minimum(begin[:, None] + place, values.size - 1)], np.inf)
+        levels[k : k + step] = _medians(before, sizes)
+        spreads[k : k + step] = _medians(np.abs(before - levels[k : k + step, None]), sizes)
+    return judged, levels, spreads
 
 
 def interest_spikes(final: DataFrame, k: float = 5, days: int = 182, least: int = 13) -> DataFrame:
@@ -34,17 +61,27 @@ def interest_spikes(final: DataFrame, k: float = 5, days: int = 182, least: int
 
     The level is the median of the earlier weeks and the spread the median
     distance from it (at least 1 point), so one earlier spike moves neither.
-    Weeks with fewer than ``least`` earlier values are not judged.
+    Weeks with fewer than ``least`` earlier values are not judged.  A series has one
+    value a day at most, so it stays short however much data there is.
     """
-    v = final_view(final, weekly_only=True)
-    known = v.withColumn("_before", F.collect_list(INTEREST).over(_earlier(days)))
-    known = known.where(F.col(INTEREST).isNotNull() & (F.size("_before") >= least))
-    levels = known.withColumn("level", _median(F.col("_before")))
-    spreads = levels.withColumn("spread", _median(F.transform("_before", lambda x: F.abs(x - F.col("level")))))
-    away = F.col(INTEREST) - F.col("level")
-    return spreads.where(F.abs(away) > k * F.greatest("spread", F.lit(1.0))).select(
-        *SERIES, "start_date", INTEREST, "level", "spread", F.when(away > 0, "up").otherwise("down").alias("direction")
-    )
+    v = final_view(final, weekly_only=True).where(F.col(INTEREST).isNotNull())
+    weeks = v.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct(F.unix_date("start_date").alias("day"), INTEREST))).alias("weeks"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = np.repeat(np.arange(len(batch)), batch.column("days").value_lengths().to_numpy())
+            day, values = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("days", "values"))
+            at, level, spread = levels_before(series, day, values.astype(float), days, least)
+            far = np.abs(values[at] - level) > k * np.maximum(spread, 1)
+            at = at[far]
+            names = [batch.column(c).take(pa.array(series[at])) for c in SERIES]
+            found = [*names, *(pa.array(x) for x in (day[at].astype(np.int32), values[at], level[far], spread[far]))]
+            yield pa.record_batch(found, names=[*SERIES, "day", INTEREST, "level", "spread"])
+
+    listed = weeks.select(*SERIES, F.col("weeks.day").alias("days"), F.col(f"weeks.{INTEREST}").alias("values"))
+    spikes = listed.mapInArrow(judge, f"country string, search_term string, day int, {INTEREST} long, level double, spread double")
+    direction = F.when(F.col(INTEREST) > F.col("level"), "up").otherwise("down").alias("direction")
+    return spikes.select(*SERIES, F.date_from_unix_date("day").alias("start_date"), INTEREST, "level", "spread", direction)
 
 
 def forecast_next_week(final: DataFrame, test_weeks: int = 8) -> DataFrame:

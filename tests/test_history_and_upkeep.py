@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,21 @@ def test_spikes_need_thirteen_earlier_values(spark):
     assert [(r.search_term_interest, r.level, r.spread, r.direction) for r in spikes] == [(5, 20.0, 0.0, "down"), (26, 20.0, 0.0, "up")]
 
 
+def test_levels_of_many_series_at_once(monkeypatch):
+    monkeypatch.setattr(signals, "MOST_SORTED", 100)
+    rng = np.random.default_rng(3)
+    rows = sorted((s, int(d), int(rng.integers(0, 9))) for s in range(6) for d in rng.choice(300, 5 + 15 * s, replace=False))
+    series, day, values = np.array(rows).T
+    judged, levels, spreads = signals.levels_before(series, day, values.astype(float), 60, 3)
+    expected = []
+    for k, (s, d, _) in enumerate(rows):
+        before = [v for other, e, v in rows if other == s and 7 <= d - e <= 60]
+        if len(before) >= 3:
+            level = median(before)
+            expected.append((k, level, median(abs(v - level) for v in before)))
+    assert list(zip(judged, levels, spreads)) == expected
+
+
 def test_values_that_return_open_a_new_version(spark):
     fetches = [(10, 1), (10, 2), (20, 3), (15, 3), (10, 4), (None, 5), (None, 6)]
     raw = spark.createDataFrame([("A", v, 1, 1, 1, 1, *WEEK, D(2023, 2, day)) for v, day in fetches], raw_schema())
