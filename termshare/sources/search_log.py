@@ -87,15 +87,20 @@ def search_volume_by_region_week(log: DataFrame, terms=TERMS) -> DataFrame:
     return g.select("geo_name", "start_date", F.date_add("start_date", 7).alias("end_date"), "searches", "matching", "users")
 
 
-def approx_distinct_searchers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct signed-in users per region and week."""
+def approx_distinct_searchers(log: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct signed-in users per region and week.
+
+    Its standard error is 0.8 % by default.  The sketch of a week with few users
+    takes a few bytes and grows with them up to 16 kilobytes, so many small regions
+    need no more memory than their users.
+    """
     rows = log.where(F.col("geo_name").isNotNull() & F.col("user_id").isNotNull()).select(
         "geo_name", "user_id", week_start(utc_date("searched_at")).alias("start_date")
     )
     g = rows.groupBy("geo_name", "start_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))).alias("users_estimate")
     )
-    return g.select("geo_name", "start_date", F.date_add("start_date", 7).alias("end_date"), F.col("users_estimate").cast("long"))
+    return g.select("geo_name", "start_date", F.date_add("start_date", 7).alias("end_date"), "users_estimate")
 
 
 def query_variants(log: DataFrame, terms=TERMS) -> DataFrame:

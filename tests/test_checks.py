@@ -15,6 +15,7 @@ from termshare.operators import quality
 from termshare.operators.calendar import weekly_intervals
 from termshare.plans import loads, reports, runs
 from termshare.schemas import FINAL_SCHEMA, STAGING_SCHEMA, raw_schema
+from termshare.sources import search_log
 from termshare.sources.tables import LayerTables
 from tests.conftest import data_root
 from tests.test_loads import G1, W1
@@ -107,6 +108,18 @@ def test_weekly_run_rejects_bad_interval_before_writing(spark, workdir):
     assert not any(tables.exists(spark, layer) for layer in ("raw", "staging", "final"))
 
 
+def test_memory_for_searchers_grows_with_their_number(spark):
+    """A count of fixed size for every region and week would fill the memory with empty places."""
+    users = spark.range(40_000).select(
+        F.col("id").alias("search_id"), F.col("id").alias("user_id"), F.when(F.col("id") < 30_000, "Norland").otherwise(F.concat(F.lit("R"), F.col("id"))).alias("geo_name"),
+        F.lit("vpn").alias("query_text"), F.lit(dt.datetime(2023, 1, 3)).alias("searched_at"), F.lit(dt.datetime(2023, 1, 3)).alias("received_at"),
+    )
+    found = search_log.approx_distinct_searchers(users)
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    counts = {r.geo_name: r.users_estimate for r in found.collect()}
+    assert abs(counts.pop("Norland") - 30_000) <= 1500 and set(counts.values()) == {1} and len(counts) == 10_000
+
+
 def test_approximations_stay_within_bounds(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     est = jobs.approx_distinct_searchers(spark, data_dir)
