@@ -411,12 +411,21 @@ def rebuild_drift(raw: DataFrame, final: DataFrame, terms=TERMS) -> DataFrame:
 
 
 def staging_final_gaps(staging: DataFrame, final: DataFrame) -> DataFrame:
+    """Keys that only one of the two layers holds; a key with a NULL part equals none.
+
+    Both layers are counted in one pass, which holds each key once.
+    """
     keys = list(STAGING_KEY)
-    s = staging.select(*keys).distinct()
-    f = final.select(*keys).distinct()
-    s_only = s.join(f, keys, "left_anti").select(F.lit("staging_only").alias("side"), *keys)
-    f_only = f.join(s, keys, "left_anti").select(F.lit("final_only").alias("side"), *keys)
-    return s_only.unionByName(f_only)
+    rows = staging.select(*keys, F.lit(True).alias("_staged"), F.lit(False).alias("_ranked")).unionByName(
+        final.select(*keys, F.lit(False).alias("_staged"), F.lit(True).alias("_ranked"))
+    )
+    held = rows.groupBy(*keys).agg(F.max("_staged").alias("_staged"), F.max("_ranked").alias("_ranked"))
+    partial = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys])
+    sides = F.array(
+        F.when(F.col("_staged") & (partial | ~F.col("_ranked")), "staging_only"),
+        F.when(F.col("_ranked") & (partial | ~F.col("_staged")), "final_only"),
+    )
+    return held.select(F.explode(F.array_compact(sides)).alias("side"), *keys)
 
 
 def layer_coverage_by_week(raw: DataFrame, staging: DataFrame, final: DataFrame) -> DataFrame:

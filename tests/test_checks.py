@@ -120,6 +120,15 @@ def test_memory_for_searchers_grows_with_their_number(spark):
     assert abs(counts.pop("Norland") - 30_000) <= 1500 and set(counts.values()) == {1} and len(counts) == 10_000
 
 
+def test_layer_gaps_take_one_pass(spark):
+    day = D(2023, 1, 1), D(2023, 1, 8)
+    staged = [("A", "vpn", 1, *day), ("A", "vpn", 2, *day), ("B", "vpn", 1, *day), (None, "vpn", 1, *day), (None, "vpn", 1, *day)]
+    ranked = [("A", "vpn", 1, *day, 1), ("C", "vpn", 1, *day, 1), (None, "vpn", 1, *day, 1)]
+    gaps = reports.staging_final_gaps(spark.createDataFrame(staged, STAGING_SCHEMA), spark.createDataFrame(ranked, FINAL_SCHEMA))
+    assert sorted((r.side, r.country or "") for r in gaps.collect()) == [("final_only", ""), ("final_only", "C"), ("staging_only", ""), ("staging_only", "B")]
+    assert gaps._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_approximations_stay_within_bounds(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     est = jobs.approx_distinct_searchers(spark, data_dir)
