@@ -8,6 +8,7 @@ a term's weeks in a region), which Spark deals out; numpy does the arithmetic.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,9 @@ from termshare.plans.reports import INTEREST, final_view
 from termshare.schemas import DEMOTED_TERM, TERMS
 from termshare.sources.search_log import counted_searches
 
+#: Weeks with up to so many searches share their repetitions with others of the same number.
+MOST_SHARED = 255
+
 
 def order_of_ties(terms, demoted: str | None = DEMOTED_TERM) -> list[str]:
     """Terms as they rank at equal numbers."""
@@ -38,13 +42,42 @@ def same_rank_share(counts: np.ndarray, seed: int, draws: int) -> np.ndarray:
     return (ranks(drawn) == ranks(counts)).mean(axis=0)
 
 
+@lru_cache(maxsize=None)
+def redrawn(searches: int, draws: int) -> np.ndarray:
+    """As many searches as there are, drawn anew ``draws`` times: row k tells how many
+    of each repetition are among the first k."""
+    rng = np.random.Generator(np.random.PCG64(searches))
+    drawn = rng.integers(0, searches, (draws, searches)) + searches * np.arange(draws)[:, None]
+    times = np.bincount(drawn.ravel(), minlength=draws * searches).reshape(draws, searches)
+    return np.concatenate((np.zeros((1, draws)), np.cumsum(times, axis=1).T)).astype(np.uint8)
+
+
+def same_rank_shares(counts: np.ndarray, draws: int) -> np.ndarray:
+    """``same_rank_share`` of many rows whose sums are equal and at most ``MOST_SHARED``."""
+    shares = np.zeros(counts.shape)
+    for k in range(0, len(counts), 256):
+        some = counts[k : k + 256]
+        ends = np.concatenate((np.zeros((len(some), 1), int), np.cumsum(some, axis=1)), axis=1)
+        drawn = np.diff(redrawn(int(ends[0, -1]), draws)[ends], axis=1)
+        place = np.ones_like(drawn)
+        for a in range(some.shape[1]):
+            for b in range(a + 1, some.shape[1]):
+                ahead = drawn[:, a] >= drawn[:, b]
+                place[:, b] += ahead
+                place[:, a] += ~ahead
+        shares[k : k + 256] = (place == ranks(some)[:, :, None]).mean(axis=2)
+    return shares
+
+
 def rank_confidence(log: DataFrame, terms=TERMS, draws: int = 2000) -> DataFrame:
     """Each term's weekly rank in a region, with the probability that other
     searches of the same number and kind would have ranked it alike.
 
     The probability comes from ``draws`` repetitions, so its standard error is at
-    most 0.012 by default.  Their random numbers depend on the region and week
-    alone, so a rerun gives the same values.
+    most 0.012 by default.  Their random numbers depend on the number of searches,
+    above ``MOST_SHARED`` on the region and week, so a rerun gives the same values.
+    Drawing anew for one week alone is slow, but there are few weeks with so many
+    searches for the size of the log.
     """
     names = order_of_ties(terms)
     searches = counted_searches(log, terms).select(F.col("geoName").alias("geo_name"), week_start("day").alias("start_date"), "search_term")
@@ -54,14 +87,20 @@ def rank_confidence(log: DataFrame, terms=TERMS, draws: int = 2000) -> DataFrame
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             numbers = np.array(batch["counts"].tolist()).reshape(-1, len(names))
-            sure = [same_rank_share(n, seed & (1 << 63) - 1, draws) for n, seed in zip(numbers, batch["seed"].tolist())]
+            total, seeds = numbers.sum(axis=1), batch["seed"].tolist()
+            sure = np.zeros(numbers.shape)
+            for n in np.unique(total[total <= MOST_SHARED]):
+                kinds, kind = np.unique(numbers[total == n], axis=0, return_inverse=True)
+                sure[total == n] = same_rank_shares(kinds, draws)[kind]
+            for k in np.flatnonzero(total > MOST_SHARED):
+                sure[k] = same_rank_share(numbers[k], seeds[k] & (1 << 63) - 1, draws)
             yield pd.DataFrame({
                 "geo_name": batch["geo_name"].repeat(len(names)),
                 "start_date": batch["start_date"].repeat(len(names)),
                 "search_term": names * len(batch),
                 "searches": numbers.ravel(),
                 "rank": ranks(numbers).ravel(),
-                "confidence": np.concatenate([*sure, np.zeros(0)]),
+                "confidence": sure.ravel(),
             })
 
     return seeded.mapInPandas(judge, "geo_name string, start_date date, search_term string, searches long, rank long, confidence double")

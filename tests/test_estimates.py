@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from termshare import jobs
-from termshare.plans.estimates import best_split, ranks, same_rank_share
+from termshare.plans.estimates import best_split, ranks, same_rank_share, same_rank_shares
 from termshare.plans.reports import final_view
 from tests.conftest import data_root
 
@@ -30,6 +30,15 @@ def test_repetitions_come_near_the_exact_probability(counts):
     assert np.abs(same_rank_share(np.array(counts), 5, 2000) - exact_share(counts)).max() < 0.05
 
 
+def test_shared_repetitions_come_near_the_exact_probability():
+    counts = np.array([[3, 2, 2, 1], [8, 0, 0, 0], [0, 5, 3, 0], [2, 2, 2, 2], [0, 1, 1, 6]])
+    shares = same_rank_shares(counts, 2000)
+    assert np.abs(shares - [exact_share(row.tolist()) for row in counts]).max() < 0.05
+    assert shares[1].tolist() == [1.0] * 4
+    large = np.array([[90, 80, 50, 35], [64, 64, 64, 63]])
+    assert np.abs(same_rank_shares(large, 2000) - [same_rank_share(row, 1, 20_000) for row in large]).max() < 0.05
+
+
 def test_rank_confidence_on_tables(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     found = {tuple(r)[:3]: r for r in jobs.rank_confidence(spark, data_dir).collect()}
