@@ -28,6 +28,21 @@ def interest_profiles(final: DataFrame) -> tuple[DataFrame, int]:
     return moves.groupBy("country").agg(F.collect_list(F.struct("place", "move")).alias("moves")), len(places)
 
 
+def most_alike(table: np.ndarray, these: np.ndarray, those: np.ndarray, others: int, step: int = 128) -> tuple[np.ndarray, np.ndarray]:
+    """For each row number in ``these`` the ``others`` in ``those`` with the largest
+    products, and these products.  A few rows at a time are multiplied, so that the
+    products of all pairs are never held together."""
+    right, places, products = table[those].T, [], []
+    for k in range(0, len(these), step):
+        some = these[k : k + step]
+        values = table[some] @ right
+        values[some[:, None] == those] = -np.inf
+        top = np.argsort(-values, axis=1, kind="stable")[:, :others]
+        places.append(those[top])
+        products.append(np.take_along_axis(values, top, 1))
+    return np.concatenate(places), np.concatenate(products)
+
+
 def regions_alike(final: DataFrame, others: int = 5, block: int = 2048) -> DataFrame:
     """For every region the ``others`` whose interest moves most like its own.
 
@@ -51,19 +66,14 @@ def regions_alike(final: DataFrame, others: int = 5, block: int = 2048) -> DataF
         table /= np.linalg.norm(table, axis=1, keepdims=True)
         names, own = rows["country"].to_numpy(), rows["own"].to_numpy()
         left, right = (np.flatnonzero(own == k) for k in key)
-        likeness = table[left] @ table[right].T
-        sides = [(left, right, likeness), (right, left, likeness.T)]
-        if key[0] == key[1]:
-            np.fill_diagonal(likeness, -np.inf)
-            sides = sides[:1]
+        sides = [(left, right)] if key[0] == key[1] else [(left, right), (right, left)]
         found = []
-        for these, those, values in sides:
-            top = np.argsort(-values, axis=1, kind="stable")[:, :others]
-            found.append(pd.DataFrame({
-                "country": names[these].repeat(top.shape[1]),
-                "other_country": names[those[top.ravel()]] if top.size else names[:0],
-                "likeness": np.take_along_axis(values, top, 1).ravel(),
-            }))
+        for these, those in sides:
+            if len(these) and len(those):
+                top, likeness = most_alike(table, these, those, others)
+                found.append(pd.DataFrame({"country": names[these].repeat(top.shape[1]), "other_country": names[top.ravel()], "likeness": likeness.ravel()}))
+        if not found:
+            return pd.DataFrame({"country": names[:0], "other_country": names[:0], "likeness": np.zeros(0)})
         return pd.concat(found).query("likeness > -2")
 
     candidates = dealt.groupBy("low", "high").applyInPandas(best, "country string, other_country string, likeness double")

@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+
 from termshare import jobs
-from termshare.plans.alike import regions_alike
+from termshare.plans.alike import most_alike, regions_alike
 from termshare.plans.audience import searchers_between, weekly_searcher_sketches
 from termshare.schemas import FINAL_SCHEMA, SEARCH_LOG_SCHEMA
 from tests.conftest import data_root
@@ -22,6 +25,20 @@ def test_blocks_do_not_change_who_is_alike(spark):
     assert all(abs(one[k].likeness - many[k].likeness) < 1e-12 for k in one)
 
 
+def test_products_of_all_pairs_are_never_held_together():
+    table = np.random.default_rng(2).normal(size=(3000, 8))
+    rows = np.arange(3000)
+    tracemalloc.start()
+    places, products = most_alike(table, rows[:2000], rows[1000:], 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2000 * 2000 * 8 / 2
+    pairs = table[:2000] @ table[1000:].T
+    pairs[rows[:2000, None] == rows[1000:]] = -np.inf
+    assert np.allclose(products, -np.sort(-pairs, axis=1)[:, :5])
+    assert np.allclose(products, (table[:2000, None] * table[places]).sum(axis=2))
+
+
 def test_few_regions_and_none(spark):
     empty = spark.createDataFrame([], FINAL_SCHEMA)
     assert regions_alike(empty).isEmpty()
